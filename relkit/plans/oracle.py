@@ -1,0 +1,43 @@
+"""DuckDB SQL stating what each query returns, for checking the Spark jobs.
+
+The SQL files beside this module are written for DuckDB over the stored
+tables registered as views under their own names. Zoo queries read the zoo
+tables through the derivations in ``zoo_tables.sql``, which are prepended as
+common table expressions.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_ZOO_PREFIX_FILE = "zoo_tables.sql"
+
+
+def _sql_files() -> dict[str, str]:
+    folder = resources.files("relkit.plans") / "sql"
+    return {
+        f.name[: -len(".sql")]: f.read_text()
+        for f in folder.iterdir()
+        if f.name.endswith(".sql")
+    }
+
+
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> self-contained DuckDB SQL."""
+    files = _sql_files()
+    zoo_ctes = _strip_comments(files.pop(_ZOO_PREFIX_FILE[: -len(".sql")]))
+    out = {}
+    for name, text in files.items():
+        body = _strip_comments(text).strip().rstrip(";")
+        if name.startswith("zoo_"):
+            if body.upper().startswith("WITH "):
+                body = body[len("WITH "):]
+                body = f"WITH {zoo_ctes.strip()},\n{body}"
+            else:
+                body = f"WITH {zoo_ctes.strip()}\n{body}"
+        out[name] = body
+    return out
