@@ -26,18 +26,21 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
+def with_zoo_tables(sql: str) -> str:
+    """Prefix DuckDB SQL with the zoo table derivations as common table expressions."""
+    zoo_ctes = _strip_comments(_sql_files()[_ZOO_PREFIX_FILE[: -len(".sql")]]).strip()
+    body = _strip_comments(sql).strip().rstrip(";")
+    if body.upper().startswith("WITH "):
+        return f"WITH {zoo_ctes},\n{body[len('WITH '):]}"
+    return f"WITH {zoo_ctes}\n{body}"
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> self-contained DuckDB SQL."""
     files = _sql_files()
-    zoo_ctes = _strip_comments(files.pop(_ZOO_PREFIX_FILE[: -len(".sql")]))
+    files.pop(_ZOO_PREFIX_FILE[: -len(".sql")])
     out = {}
     for name, text in files.items():
         body = _strip_comments(text).strip().rstrip(";")
-        if name.startswith("zoo_"):
-            if body.upper().startswith("WITH "):
-                body = body[len("WITH "):]
-                body = f"WITH {zoo_ctes.strip()},\n{body}"
-            else:
-                body = f"WITH {zoo_ctes.strip()}\n{body}"
-        out[name] = body
+        out[name] = with_zoo_tables(body) if name.startswith("zoo_") else body
     return out
