@@ -31,19 +31,22 @@ from pyspark.sql.streaming import StreamingQuery
 from relkit.functions import day_or_night, rounded_mean
 from relkit.operators.changes import mark_matches
 from relkit.sources.schemas import COMMENTS, COURSES, LIKES, TableSpec
-from relkit.sources.store import new_run_dir, path_exists
-from relkit.sources.tables import read_table, taxi_tables
+from relkit.sources.store import is_directory, new_run_dir, path_exists
+from relkit.sources.tables import read_table, table_path, taxi_tables
 from relkit.plans.taxi import ride_facts
 
 
 def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of ``<data_dir>/<table>.parquet`` in arrival order with the declared schema."""
-    return (
-        spark.readStream.schema(spec.schema)
-        .option("pathGlobFilter", f"{spec.name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
-    )
+    """Stream ``<data_dir>/<table>.parquet`` in arrival order with the declared schema.
+
+    A folder table streams every file that lands in it; a single-file table
+    streams that file from its parent folder.
+    """
+    path = table_path(data_dir, spec.name)
+    reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{spec.name}.parquet").parquet(data_dir)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
