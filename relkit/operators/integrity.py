@@ -8,8 +8,8 @@ that break them. Each job is set-based:
 * key and UNIQUE rules aggregate the key first (map-side partial counts, so a
   hot key costs one row per task) and join the usually tiny set of repeated
   keys back, which adaptive execution broadcasts when it is small;
-* foreign keys aggregate the distinct child values first, anti-join them
-  with the parent keys, and join only the missing values back.
+* foreign keys aggregate the distinct child values first, keep those no
+  parent key matches, and join only the missing values back.
 
 Kinds of rule: ``not_null``, ``key``, ``unique``, ``check``, ``length``,
 ``foreign_key``. A CHECK passes when its predicate is NULL.
@@ -140,14 +140,25 @@ def value_clashes(df: DataFrame, column: str, id_col: str = "id") -> DataFrame:
 
 
 def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_column: str = "id") -> DataFrame:
-    """``(value, rows)`` for non-NULL child values that no parent row holds."""
+    """``(value, rows)`` for non-NULL child values that no parent row holds.
+
+    The child is aggregated to its distinct values first (partial counts
+    before the shuffle, so a hot value costs one row per task). The parent
+    test is a left join keeping unmatched values rather than an anti join,
+    which the optimizer would push below the aggregation and so shuffle the
+    raw child column instead of its distinct values.
+    """
     values = (
         child.where(F.col(column).isNotNull())
         .groupBy(F.col(column).alias("_value"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    parents = parent.select(F.col(parent_column).alias("_value"))
-    return values.join(parents, "_value", "left_anti").withColumnRenamed("_value", "value")
+    parents = parent.select(F.col(parent_column).alias("_value")).withColumn("_parent_found", F.lit(True))
+    return (
+        values.join(parents, "_value", "left")
+        .where(F.col("_parent_found").isNull())
+        .select(F.col("_value").alias("value"), "rows")
+    )
 
 
 def orphans(
