@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relkit.operators.ids import assign_ids, next_id
+from relkit.operators.integrity import flag_rules, violations
 from relkit.sources.schemas import TableSpec
+from relkit.sources.store import write_table
+
+ROW_RULES = ("not_null", "check", "length", "foreign_key")
+
+
+class RuleViolation(ValueError):
+    """New rows broke declared rules; nothing was written."""
 
 
 def is_true(cond: Column) -> Column:
@@ -104,3 +112,30 @@ def delete_unreferenced(
 def count_changed(df: DataFrame, column: str, new_value: Column) -> Column:
     """Aggregate counting rows whose ``column`` differs (NULL-safe) from ``new_value``."""
     return F.count_if(~F.col(column).eqNullSafe(new_value))
+
+
+def audited_append(
+    table: DataFrame,
+    new_rows: DataFrame,
+    spec: TableSpec,
+    parents: Mapping[str, DataFrame],
+    run: str,
+    kinds: Sequence[str] = ROW_RULES,
+    raise_on_violation: bool = False,
+) -> tuple[DataFrame, bool]:
+    """Audit ``new_rows`` and append them to ``table`` only when they break no rule.
+
+    The new rows are written once to ``run/new_rows`` and their violations to
+    ``run/violations``; when clean, ``table`` plus the new rows is written to
+    ``run/<table>``. Returns (the new rows as written, refused). With
+    ``raise_on_violation`` a refusal raises :class:`RuleViolation` instead.
+    A refused append leaves the table unchanged.
+    """
+    new_rows = write_table(new_rows, f"{run}/new_rows")
+    found = write_table(violations(flag_rules(new_rows, spec, parents, kinds), spec), f"{run}/violations")
+    refused = not found.isEmpty()
+    if refused and raise_on_violation:
+        raise RuleViolation(f"new {spec.name} rows break declared rules; see {run}/violations")
+    if not refused:
+        write_table(table.unionByName(new_rows), f"{run}/{spec.name}")
+    return new_rows, refused

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from relkit.functions import concat_skip_null, day_month_year, text_after
 from relkit.operators.cascade import cascade_delete, edges_from_specs
-from relkit.operators.changes import split_where, with_new_ids
+from relkit.operators.changes import RuleViolation, audited_append, split_where, with_new_ids
 from relkit.operators.integrity import flag_rules, summarize_violations, violations
 from relkit.operators.lookups import count_lookup, register_sql_function, register_views, value_lookup
 from relkit.sources.schemas import ANIMALS, VOLUNTEERS, ZOO
@@ -30,6 +30,7 @@ CITY_SKIP = 7
 ZOO_EDGES = edges_from_specs(ZOO)
 ZOO_ORDER = list(ZOO)
 ZOO_AUDIT_KINDS = ("not_null", "key", "check", "length", "foreign_key")
+ZOO_ROW_RULES = ("not_null", "check", "length", "foreign_key")
 
 
 def _run_dir(spark: SparkSession, out_dir: str | None, label: str) -> str:
@@ -177,18 +178,10 @@ def new_animals(animals: DataFrame, batch: DataFrame, order) -> DataFrame:
     return with_new_ids(animals, parsed, order, ANIMALS)
 
 
-class RuleViolation(ValueError):
-    """A batch broke declared rules; nothing was written."""
-
-
 def _append_checked(table: DataFrame, new_rows: DataFrame, spec, parents: Mapping[str, DataFrame], run: str
                     ) -> DataFrame:
-    new_rows = write_table(new_rows, f"{run}/new_rows")
-    found = write_table(violations(flag_rules(new_rows, spec, parents), spec), f"{run}/violations")
-    if not found.isEmpty():
-        raise RuleViolation(f"new {spec.name} rows break declared rules; see {run}/violations")
-    write_table(table.unionByName(new_rows), f"{run}/{spec.name}")
-    return new_rows
+    rows, _ = audited_append(table, new_rows, spec, parents, run, kinds=ZOO_ROW_RULES, raise_on_violation=True)
+    return rows
 
 
 # ===================================================================== jobs
