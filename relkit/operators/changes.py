@@ -109,11 +109,6 @@ def delete_unreferenced(
     return kept.drop("_referenced"), deleted.drop("_referenced")
 
 
-def count_changed(df: DataFrame, column: str, new_value: Column) -> Column:
-    """Aggregate counting rows whose ``column`` differs (NULL-safe) from ``new_value``."""
-    return F.count_if(~F.col(column).eqNullSafe(new_value))
-
-
 def audited_append(
     table: DataFrame,
     new_rows: DataFrame,
