@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relkit.functions import concat_skip_null, day_month_year, text_after
-from relkit.operators.cascade import cascade_delete, edges_from_specs
+from relkit.operators.cascade import cascade_delete, edges_from_specs, topological_order
 from relkit.operators.changes import RuleViolation, audited_append, split_where, with_new_ids
+from relkit.operators.cleaning import LOAD_REPORT_SCHEMA, load_table
 from relkit.operators.integrity import flag_rules, summarize_violations, violations
 from relkit.operators.lookups import count_lookup, register_sql_function, register_views, value_lookup
 from relkit.sources.schemas import ANIMALS, VOLUNTEERS, ZOO
@@ -310,6 +311,26 @@ def build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Dat
     )
 
 
+def load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean load of the seven zoo tables built from the shared tables.
+
+    Copies of keyed rows collapse to one (the link table keeps its repeats);
+    rows breaking a declared rule go to ``<run>/quarantine`` with the rules
+    they break, judging parents first (owners and types, then cages and
+    animals, then departments, volunteers and links). Returns one row of
+    counts per table: rows_read = copies_dropped + rows_rejected + rows_kept.
+    """
+    run = _run_dir(spark, out_dir, "zoo_load")
+    built = _tables(spark, data_dir)
+    kept: dict[str, DataFrame] = {}
+    rows = []
+    for name in topological_order(ZOO_ORDER, ZOO_EDGES):
+        res = load_table(built[name], ZOO[name], kept, run, collapse_copies=name != "animals_cages")
+        kept[name] = res.kept
+        rows.append((name, *res.stats))
+    return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
+
+
 def register_routines(spark: SparkSession, tables: Mapping[str, DataFrame], prefix: str = "zoo") -> None:
     """Register ``zoo_volunteer_count(department_name)`` and ``zoo_owner_of(animal_name)``."""
     v = register_views(dict(tables), prefix)
