@@ -50,6 +50,21 @@ def apply_defaults(rows: DataFrame, spec: TableSpec, skip: Sequence[str] = ("id"
     return rows.select(*cols, *keep)
 
 
+def insert_select(source: DataFrame, spec: TableSpec, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``INSERT INTO t (columns) SELECT ...``: the source's leading columns map to
+    ``columns`` by position, are cast to the declared types, and every other
+    declared column takes its default. ``keep`` names trailing source columns
+    carried along unchanged (such as an ordering key)."""
+    n = len(columns)
+    if len(source.columns) < n + len(keep):
+        raise ValueError(f"the select gives {len(source.columns)} columns for {n} target columns")
+    renamed = source.select(
+        *[F.col(src).alias(dst) for src, dst in zip(source.columns[:n], columns)],
+        *[F.col(k) for k in keep],
+    )
+    return apply_defaults(renamed, spec, keep=keep)
+
+
 def with_new_ids(
     table: DataFrame,
     rows: DataFrame,

@@ -70,6 +70,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def create_table(spark: SparkSession, schema, path: str, if_not_exists: bool = True) -> DataFrame:
+    """``CREATE TABLE [IF NOT EXISTS]``: an empty typed table at ``path``.
+
+    With ``if_not_exists`` an existing table is kept as it is; otherwise an
+    existing table is an error.
+    """
+    mode = "ignore" if if_not_exists else "errorifexists"
+    spark.createDataFrame([], schema).write.mode(mode).parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
