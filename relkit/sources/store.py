@@ -81,6 +81,16 @@ def create_table(spark: SparkSession, schema, path: str, if_not_exists: bool = T
     return spark.read.schema(schema).parquet(path)
 
 
+def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -10,9 +10,11 @@ with a checkpoint folder, so a stopped job restarts where it left off.
   mode, so a batch replayed after a failure replaces its partial output
   instead of adding to it.
 * **Running counts.** Aggregations run in update mode; each micro-batch
-  writes only the keys whose counts changed. The current table is the latest
-  row per key over all batches (:func:`latest_rows`), so a batch costs work in
-  proportion to what changed, not to the size of the table.
+  writes only the keys whose counts changed, so a batch costs work in
+  proportion to what changed, not to the size of the table. The current table
+  is the latest row per key; after each run it is written as a snapshot, and
+  readers combine the newest snapshot with the changes written after it
+  (:func:`current_rows`), so reading never rescans the whole history.
 * **Quarantine.** Rows that break a rule are written, with the broken rules,
   next to the clean rows of the same batch.
 
@@ -31,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from relkit.functions import day_or_night, rounded_mean
 from relkit.operators.changes import mark_matches
 from relkit.sources.schemas import COMMENTS, COURSES, LIKES, TableSpec
-from relkit.sources.store import is_directory, new_run_dir, path_exists
+from relkit.sources.store import is_directory, list_subfolders, new_run_dir, path_exists
 from relkit.sources.tables import read_table, table_path, taxi_tables
 from relkit.plans.taxi import ride_facts
 
@@ -66,8 +68,39 @@ def batches(spark: SparkSession, path: str, schema) -> DataFrame:
 def latest_rows(changes: DataFrame, key: str, batch_col: str = "batch") -> DataFrame:
     """The current table from an update-mode changelog: the last row written per key."""
     value_cols = [c for c in changes.columns if c not in (key, batch_col)]
-    latest = changes.groupBy(key).agg(F.max_by(F.struct(*value_cols), F.col(batch_col)).alias("_v"))
-    return latest.select(key, "_v.*")
+    latest = changes.groupBy(key).agg(
+        F.max_by(F.struct(*value_cols), F.col(batch_col)).alias("_v"), F.max(batch_col).alias(batch_col)
+    )
+    return latest.select(key, "_v.*", batch_col)
+
+
+def _newest_snapshot(spark: SparkSession, root: str) -> int | None:
+    done = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, f"{root}/snapshots") if n.startswith("upto=")]
+    return max(done) if done else None
+
+
+def current_rows(spark: SparkSession, root: str, schema: str, key: str) -> DataFrame:
+    """The current table of a changelog under ``root``: the newest snapshot plus
+    only the changes written after it (older batch folders are pruned by the
+    ``batch`` partition filter). ``schema`` lists the key, the values and ``batch``."""
+    upto = _newest_snapshot(spark, root)
+    changes = batches(spark, f"{root}/changes", schema)
+    if upto is None:
+        return latest_rows(changes, key)
+    snapshot = spark.read.schema(schema).parquet(f"{root}/snapshots/upto={upto}")
+    return latest_rows(snapshot.unionByName(changes.where(F.col("batch") > upto)), key)
+
+
+def compact(spark: SparkSession, root: str, schema: str, key: str) -> DataFrame:
+    """Write the current table as ``snapshots/upto=<last batch>`` when changes arrived
+    since the newest snapshot, and return it. Readers then skip older changes."""
+    current = current_rows(spark, root, schema, key)
+    last = current.agg(F.max("batch")).first()[0]
+    if last is None or (_newest_snapshot(spark, root) or -1) >= last:
+        return current
+    path = f"{root}/snapshots/upto={last}"
+    current.write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _per_batch_writer(out: Mapping[str, Callable[[DataFrame], DataFrame]], root: str):
@@ -187,13 +220,16 @@ def engagement_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.count_if(F.col("kind") == "comment").alias("comments_count"),
     )
     run_until_caught_up(_start_changelog(counts, root))
+    compact(spark, root, ENGAGEMENT_SCHEMA, "photo_id")
     return current_engagement(spark, root)
 
 
+ENGAGEMENT_SCHEMA = "photo_id bigint, likes_count bigint, comments_count bigint, batch bigint"
+
+
 def current_engagement(spark: SparkSession, root: str) -> DataFrame:
-    changes = batches(spark, f"{root}/changes",
-                      "photo_id bigint, likes_count bigint, comments_count bigint, batch bigint")
-    return latest_rows(changes, "photo_id").select(
+    """Current per-photo counts of an engagement stream run under ``root``."""
+    return current_rows(spark, root, ENGAGEMENT_SCHEMA, "photo_id").select(
         "photo_id", F.col("likes_count").cast("bigint"), F.col("comments_count").cast("bigint")
     )
 
@@ -213,13 +249,16 @@ def car_billing_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.count("bill").alias("billed"),
     )
     run_until_caught_up(_start_changelog(per_car, root))
+    compact(spark, root, BILLING_SCHEMA, "car_id")
     return current_car_billing(spark, root)
 
 
+BILLING_SCHEMA = "car_id bigint, rides bigint, total decimal(20,2), billed bigint, batch bigint"
+
+
 def current_car_billing(spark: SparkSession, root: str) -> DataFrame:
-    changes = batches(spark, f"{root}/changes",
-                      "car_id bigint, rides bigint, total decimal(20,2), billed bigint, batch bigint")
-    return latest_rows(changes, "car_id").select(
+    """Current per-car ride counts and mean bills of a billing stream run under ``root``."""
+    return current_rows(spark, root, BILLING_SCHEMA, "car_id").select(
         F.col("car_id").alias("id"),
         F.col("rides").cast("bigint").alias("count_of_courses"),
         rounded_mean("total", "billed").alias("average_bill"),

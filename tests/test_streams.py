@@ -33,6 +33,9 @@ def test_restart_counts_copies_once(spark, tmp_path):
     third = {r["photo_id"]: (r["likes_count"], r["comments_count"])
              for r in jobs.engagement_counts(spark, str(data), out).collect()}
     assert third == again
+    from relkit.sources.store import list_subfolders
+
+    assert sorted(list_subfolders(spark, f"{out}/snapshots")) == ["upto=0", "upto=1"]
 
 
 def test_landing_quarantines_and_drops_copies(spark, tmp_path):
