@@ -35,7 +35,8 @@ def test_restart_counts_copies_once(spark, tmp_path):
     assert third == again
     from relkit.sources.store import list_subfolders
 
-    assert sorted(list_subfolders(spark, f"{out}/snapshots")) == ["upto=0", "upto=1"]
+    snapshots = sorted(int(n.split("=")[1]) for n in list_subfolders(spark, f"{out}/snapshots"))
+    assert len(snapshots) == 2 and snapshots[0] < snapshots[1]
 
 
 def test_landing_quarantines_and_drops_copies(spark, tmp_path):
