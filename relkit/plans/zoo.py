@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from relkit.functions import concat_skip_null, day_month_year, text_after
 from relkit.operators.cascade import cascade_delete, edges_from_specs, topological_order
-from relkit.operators.changes import RuleViolation, audited_append, split_where, with_new_ids
+from relkit.operators.changes import audited_append, with_new_ids
 from relkit.operators.cleaning import LOAD_REPORT_SCHEMA, load_table
 from relkit.operators.integrity import flag_rules, summarize_violations, violations
 from relkit.operators.lookups import count_lookup, register_sql_function, register_views, value_lookup
@@ -356,39 +356,29 @@ def script_run(spark: SparkSession, data_dir: str, volunteer_batch: DataFrame, a
     t = {n: write_table(df, f"{run}/built/{n}") for n, df in _tables(spark, data_dir).items()}
     steps = []
 
-    def guarded(step, fn):
-        try:
-            return fn(), False
-        except RuleViolation:
-            steps.append((step, 0, True))
-            return None, True
-
-    vol, refused = guarded("zoo_add_volunteers", lambda: _append_checked(
-        t["volunteers"], new_volunteers(t["volunteers"], volunteer_batch, batch_order), VOLUNTEERS,
-        {"animals": t["animals"], "volunteers_departments": t["volunteers_departments"]}, f"{run}/add_volunteers"))
-    if not refused:
-        t["volunteers"] = spark.read.parquet(f"{run}/add_volunteers/volunteers")
-        steps.append(("zoo_add_volunteers", vol.count(), False))
-    ani, refused = guarded("zoo_add_animals", lambda: _append_checked(
-        t["animals"], new_animals(t["animals"], animal_batch, batch_order), ANIMALS,
-        {"owners": t["owners"], "animal_types": t["animal_types"]}, f"{run}/add_animals"))
-    if not refused:
-        t["animals"] = spark.read.parquet(f"{run}/add_animals/animals")
-        steps.append(("zoo_add_animals", ani.count(), False))
+    def append(step: str, name: str, new_rows: DataFrame, spec, parents: Mapping[str, DataFrame]) -> None:
+        rows, refused = audited_append(t[name], new_rows, spec, parents, f"{run}/{step}", kinds=ZOO_ROW_RULES)
+        if not refused:
+            t[name] = spark.read.schema(spec.schema).parquet(f"{run}/{step}/{name}")
+        steps.append((step, 0 if refused else rows.count(), refused))
+
+    append("zoo_add_volunteers", "volunteers", new_volunteers(t["volunteers"], volunteer_batch, batch_order),
+           VOLUNTEERS, {"animals": t["animals"], "volunteers_departments": t["volunteers_departments"]})
+    append("zoo_add_animals", "animals", new_animals(t["animals"], animal_batch, batch_order),
+           ANIMALS, {"owners": t["owners"], "animal_types": t["animal_types"]})
     before = t["animals"]
-    assigned = write_table(assign_owner(before, t["owners"], owner_name), f"{run}/assign/animals")
-    changed = assigned.where(F.col("owner_id").isNotNull()).count() - before.where(
-        F.col("owner_id").isNotNull()).count()
-    t["animals"] = assigned
-    steps.append(("zoo_assign_owner", changed, False))
-    dept_kept, dept_gone = split_where(t["volunteers_departments"], F.col("department_name") == EDUCATION_DEPARTMENT)
-    res = cascade_delete({"volunteers_departments": t["volunteers_departments"], "volunteers": t["volunteers"]},
-                         [e for e in ZOO_EDGES if e.parent == "volunteers_departments"],
-                         {"volunteers_departments": F.col("department_name") == F.lit(EDUCATION_DEPARTMENT)},
-                         f"{run}/close")
-    t.update(res.remaining)
-    steps.append(("zoo_close_department", dept_gone.count(), False))
-    del dept_kept
+    t["animals"] = write_table(assign_owner(before, t["owners"], owner_name), f"{run}/zoo_assign_owner/animals")
+    owned = F.count_if(F.col("owner_id").isNotNull())
+    steps.append(("zoo_assign_owner", t["animals"].agg(owned).first()[0] - before.agg(owned).first()[0], False))
+    closed = cascade_delete(
+        {"volunteers_departments": t["volunteers_departments"], "volunteers": t["volunteers"]},
+        [e for e in ZOO_EDGES if e.parent == "volunteers_departments"],
+        {"volunteers_departments": F.col("department_name") == F.lit(EDUCATION_DEPARTMENT)},
+        f"{run}/zoo_close_department",
+    )
+    t.update(closed.remaining)
+    dept_before, dept_after = closed.counts["volunteers_departments"]
+    steps.append(("zoo_close_department", dept_before - dept_after, False))
     reports = {
         "zoo_volunteer_roster": volunteer_roster(t["volunteers"]),
         "zoo_animal_list": animal_list(t["animals"], t["animal_types"]),
