@@ -9,8 +9,8 @@ tables at once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,25 @@ from pyspark.sql import types as T
 
 NO_DEFAULT = object()
 
+_SIMPLE_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "boolean": T.BooleanType(),
+    "double": T.DoubleType(),
+}
+
+
+def spark_type(name: str) -> T.DataType:
+    """The Spark type for a declared type name such as ``bigint`` or ``decimal(10,2)``."""
+    name = name.strip().lower()
+    if name.startswith("decimal(") and name.endswith(")"):
+        precision, scale = (int(x) for x in name[len("decimal("):-1].split(","))
+        return T.DecimalType(precision, scale)
+    return _SIMPLE_TYPES[name]
+
 
 @dataclass(frozen=True)
 class Col:
@@ -31,7 +50,7 @@ class Col:
 
     @property
     def spark_type(self) -> T.DataType:
-        return T._parse_datatype_string(self.dtype)
+        return spark_type(self.dtype)
 
     @property
     def has_default(self) -> bool:
@@ -63,7 +82,6 @@ class TableSpec:
     checks: tuple[Check, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     id_column: str | None = "id"
-    extra: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def schema(self) -> T.StructType:
