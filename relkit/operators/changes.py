@@ -84,12 +84,17 @@ def update_where(df: DataFrame, assignments: Mapping[str, Column], cond: Column)
     return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
-def update_first_match(df: DataFrame, column: str, rules: Sequence[tuple[Column, Column]]) -> DataFrame:
-    """``SET c = CASE WHEN p1 THEN v1 ... ELSE c END``: the first true rule wins."""
+def first_match(column: str, rules: Sequence[tuple[Column, Column]]) -> Column:
+    """``CASE WHEN p1 THEN v1 ... ELSE column END``: the first true rule wins."""
     expr = None
     for cond, value in rules:
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return df.withColumn(column, expr.otherwise(F.col(column)) if expr is not None else F.col(column))
+    return expr.otherwise(F.col(column)) if expr is not None else F.col(column)
+
+
+def update_first_match(df: DataFrame, column: str, rules: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """``UPDATE t SET c = CASE WHEN p1 THEN v1 ... ELSE c END``; every row is returned."""
+    return df.withColumn(column, first_match(column, rules))
 
 
 def split_where(df: DataFrame, cond: Column) -> tuple[DataFrame, DataFrame]:
