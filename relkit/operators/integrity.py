@@ -249,6 +249,29 @@ def flag_rules(
     return out.withColumn("_rules", rules).drop(*helper)
 
 
+def label_references(
+    df: DataFrame,
+    references: Mapping[str, tuple[DataFrame, str]],
+    checks: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add ``_rules`` (array of ``kind:rule`` texts) for rows arriving into a table.
+
+    ``references`` maps a column to (parent table, parent key): a value that is
+    NULL or that no parent holds breaks ``foreign_key:<column>``. ``checks``
+    maps a rule name to a condition that must not be false.
+    """
+    out = df
+    parts = []
+    for i, (col, (parent, pkey)) in enumerate(references.items()):
+        flag = f"_has_parent_{i}"
+        out = _marker_join(out, parent.select(F.col(pkey).alias(col)).distinct(), [col], flag)
+        parts.append(F.when(~F.col(flag), F.lit(f"foreign_key:{col}")))
+    for name, cond in (checks or {}).items():
+        parts.append(F.when(~F.coalesce(cond, F.lit(True)), F.lit(f"check:{name}")))
+    rules = F.filter(F.array(*parts), lambda x: x.isNotNull()) if parts else F.array().cast("array<string>")
+    return out.withColumn("_rules", rules).drop(*[c for c in out.columns if c.startswith("_has_parent_")])
+
+
 def row_key(spec: TableSpec) -> Column:
     """A text key identifying a row in violation reports."""
     cols = list(spec.key) if spec.key else spec.column_names

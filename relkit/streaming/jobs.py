@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from relkit.functions import day_or_night, rounded_mean
-from relkit.operators.changes import mark_matches
+from relkit.operators.integrity import label_references
 from relkit.sources.schemas import COMMENTS, COURSES, LIKES, TableSpec
 from relkit.sources.store import is_directory, list_subfolders, new_run_dir, path_exists
 from relkit.sources.tables import read_table, table_path, taxi_tables
@@ -115,24 +115,10 @@ def _per_batch_writer(out: Mapping[str, Callable[[DataFrame], DataFrame]], root:
     return write
 
 
-def _reference_rules(parents: Mapping[str, tuple[DataFrame, str]], checks: Mapping[str, Column] | None = None
+def _reference_rules(references: Mapping[str, tuple[DataFrame, str]], checks: Mapping[str, Column] | None = None
                      ) -> Callable[[DataFrame], DataFrame]:
-    """A batch labeller: ``parents`` maps a column to (parent table, parent key); a value
-    that is NULL or absent from the parent breaks ``foreign_key:<column>``."""
-
-    def label(batch: DataFrame) -> DataFrame:
-        out = batch
-        parts = []
-        for i, (col, (parent, pkey)) in enumerate(parents.items()):
-            flag = f"_has_parent_{i}"
-            out = mark_matches(out, col, parent, pkey, flag)
-            parts.append(F.when(~F.col(flag), F.lit(f"foreign_key:{col}")))
-        for name, cond in (checks or {}).items():
-            parts.append(F.when(~F.coalesce(cond, F.lit(True)), F.lit(f"check:{name}")))
-        rules = F.filter(F.array(*parts), lambda x: x.isNotNull())
-        return out.withColumn("_rules", rules).drop(*[c for c in out.columns if c.startswith("_has_parent_")])
-
-    return label
+    """A batch labeller built on :func:`relkit.operators.integrity.label_references`."""
+    return lambda batch: label_references(batch, references, checks)
 
 
 def _start_landing(stream: DataFrame, key: list[str], label: Callable[[DataFrame], DataFrame],
