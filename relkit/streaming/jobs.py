@@ -6,6 +6,8 @@ with a checkpoint folder, so a stopped job restarts where it left off.
 * **Exactly-once landing.** ``dropDuplicates`` on the key keeps every landed
   key in the checkpointed state store, so a re-delivered copy is dropped
   whether it arrives in the same batch, a later batch or after a restart.
+  Ride streams can bound that state with a watermark on the ride start when
+  copies are known to arrive within a delay (:func:`drop_ride_copies`).
   Each micro-batch is written to its own ``batch=<id>`` folder in overwrite
   mode, so a batch replayed after a failure replaces its partial output
   instead of adding to it.
@@ -51,6 +53,26 @@ def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_b
     return reader.option("pathGlobFilter", f"{spec.name}.parquet").parquet(data_dir)
 
 
+def drop_ride_copies(rides: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Drop re-delivered rides, keeping the first of each id.
+
+    Without ``copies_within`` every landed id stays in the state store, so a
+    copy is dropped however late it comes. With a delay such as ``"3 days"``,
+    a watermark on the ride start lets the state of older ids be evicted: the
+    state then stays bounded, copies within the delay are still dropped, and
+    rides (copies or not) older than the watermark are dropped as late. Use it
+    only where re-deliveries and late rides are known to arrive within that
+    delay.
+    """
+    if copies_within is None:
+        return rides.dropDuplicates(["id"])
+    # Watermarks need a zoned timestamp; the cast keeps the order of start times.
+    timed = rides.withColumn("_event_time", F.col("start").cast("timestamp"))
+    return timed.withWatermark("_event_time", copies_within).dropDuplicatesWithinWatermark(["id"]).drop(
+        "_event_time"
+    )
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure."""
     query.awaitTermination()
@@ -121,9 +143,8 @@ def _reference_rules(references: Mapping[str, tuple[DataFrame, str]], checks: Ma
     return lambda batch: label_references(batch, references, checks)
 
 
-def _start_landing(stream: DataFrame, key: list[str], label: Callable[[DataFrame], DataFrame],
+def _start_landing(deduped: DataFrame, label: Callable[[DataFrame], DataFrame],
                    columns: list[str], root: str) -> StreamingQuery:
-    deduped = stream.dropDuplicates(key)
 
     def clean(batch: DataFrame) -> DataFrame:
         return batch.where(F.size("_rules") == 0).select(*columns)
@@ -151,14 +172,16 @@ def land_likes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         "photo_id": (read_table(spark, data_dir, "photos"), "id"),
         "account_id": (read_table(spark, data_dir, "accounts"), "id"),
     })
-    q = _start_landing(read_stream(spark, data_dir, LIKES), ["id"], label, LIKES.column_names, root)
+    q = _start_landing(read_stream(spark, data_dir, LIKES).dropDuplicates(["id"]), label, LIKES.column_names, root)
     run_until_caught_up(q)
     return batches(spark, f"{root}/clean", LIKES.schema).select(*LIKES.column_names)
 
 
-def land_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def land_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+               copies_within: str | None = None) -> DataFrame:
     """Land arriving rides once each into ``<run>/clean``; rides with a non-positive
-    bill or a missing address, car or rider go to ``<run>/quarantine``."""
+    bill or a missing address, car or rider go to ``<run>/quarantine``.
+    ``copies_within`` bounds the deduplication state (see :func:`drop_ride_copies`)."""
     root = out_dir or new_run_dir(spark, "courses_ingest_stream")
     label = _reference_rules(
         {
@@ -168,7 +191,8 @@ def land_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         },
         {"bill_positive": F.col("bill") > 0},
     )
-    q = _start_landing(read_stream(spark, data_dir, COURSES), ["id"], label, COURSES.column_names, root)
+    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES), copies_within)
+    q = _start_landing(rides, label, COURSES.column_names, root)
     run_until_caught_up(q)
     return batches(spark, f"{root}/clean", COURSES.schema).select(*COURSES.column_names)
 
@@ -220,7 +244,8 @@ def current_engagement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def car_billing_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def car_billing_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       copies_within: str | None = None) -> DataFrame:
     """Per-car distinct ride counts and exact mean bills kept current while rides arrive.
 
     Only cars present in ``cars`` are counted; copies count once across
@@ -228,7 +253,7 @@ def car_billing_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = out_dir or new_run_dir(spark, "taxi_car_billing_stream")
     cars = read_table(spark, data_dir, "cars").select(F.col("id").alias("car_id")).distinct()
-    rides = read_stream(spark, data_dir, COURSES).join(cars, "car_id", "left_semi").dropDuplicates(["id"])
+    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES), copies_within).join(cars, "car_id", "left_semi")
     per_car = rides.groupBy("car_id").agg(
         F.count(F.lit(1)).alias("rides"),
         F.sum("bill").alias("total"),
@@ -257,13 +282,14 @@ def current_car_billing(spark: SparkSession, root: str) -> DataFrame:
 DETAIL_COLUMNS = ["ride_id", "address", "day_time", "bill", "full_name", "make", "model", "category_name"]
 
 
-def ride_details_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ride_details_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        copies_within: str | None = None) -> DataFrame:
     """Enrich each arriving ride with address, rider, car and category details and
     append it once to ``<run>/details``; rides with a missing parent go to
     ``<run>/quarantine``. Returns the details appended so far."""
     root = out_dir or new_run_dir(spark, "taxi_ride_details_stream")
     t = taxi_tables(spark, data_dir)
-    rides = read_stream(spark, data_dir, COURSES).dropDuplicates(["id"])
+    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES), copies_within)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

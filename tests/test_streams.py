@@ -68,3 +68,37 @@ def test_billing_stream_equals_batch_report(spark, sf0001):
         batch.select("id", "count_of_courses", "average_bill")).count() == 0
     assert batch.exceptAll(stream.join(batch.select("id", "make", "mileage"), "id").select(
         "id", "make", "mileage", "count_of_courses", "average_bill")).count() == 0
+
+
+def test_watermarked_ride_dedup_matches_exact_when_delay_covers_the_data(spark, sf0001, tmp_path):
+    exact = jobs.land_rides(spark, sf0001, str(tmp_path / "exact"))
+    bounded = jobs.land_rides(spark, sf0001, str(tmp_path / "bounded"), copies_within="36500 days")
+    assert exact.count() == bounded.count()
+    assert exact.exceptAll(bounded).count() == 0
+    exact_bill = jobs.car_billing_counts(spark, sf0001, str(tmp_path / "bill_exact"))
+    bounded_bill = jobs.car_billing_counts(spark, sf0001, str(tmp_path / "bill_bounded"), copies_within="36500 days")
+    assert exact_bill.exceptAll(bounded_bill).count() == 0
+    assert bounded_bill.exceptAll(exact_bill).count() == 0
+
+
+def test_watermarked_ride_dedup_across_deliveries(spark, tmp_path):
+    # made-up taxi tables for the test
+    data = tmp_path / "data"
+    _write(spark, str(data / "taxi_addresses.parquet"), [(1, "A")], "id bigint, name string")
+    _write(spark, str(data / "riders.parquet"), [(1, "R", "1")], "id bigint, full_name string, phone_number string")
+    _write(spark, str(data / "cars.parquet"), [(1, "M", None, 2000, 1, "A", 1)],
+           "id bigint, make string, model string, year int, mileage int, condition string, category_id bigint")
+    rides = "id bigint, from_address_id bigint, start timestamp_ntz, bill decimal(10,2), car_id bigint, client_id bigint"
+
+    def day(d):
+        return datetime(2024, 1, d, 12, 0)
+
+    _write(spark, str(data / "courses.parquet"), [(1, 1, day(1), None, 1, 1), (2, 1, day(10), None, 1, 1)], rides)
+    out = str(tmp_path / "out")
+    first = jobs.land_rides(spark, str(data), out, copies_within="1 day")
+    assert sorted(r["id"] for r in first.collect()) == [1, 2]
+    # second delivery: a copy of ride 1, a new ride 3, and ride 4 older than the watermark
+    _write(spark, str(data / "courses.parquet"),
+           [(1, 1, day(1), None, 1, 1), (3, 1, day(10), None, 1, 1), (4, 1, day(2), None, 1, 1)], rides)
+    second = jobs.land_rides(spark, str(data), out, copies_within="1 day")
+    assert sorted(r["id"] for r in second.collect()) == [1, 2, 3]
