@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relkit.functions import concat_skip_null, day_month_year, text_after
-from relkit.operators.cascade import cascade_delete, edges_from_specs, topological_order
+from relkit.operators.cascade import cascade_delete, edges_from_specs
 from relkit.operators.changes import audited_append, with_new_ids
-from relkit.operators.cleaning import LOAD_REPORT_SCHEMA, load_table
+from relkit.operators.cleaning import LOAD_REPORT_SCHEMA, load_tables
 from relkit.operators.integrity import flag_rules, summarize_violations, violations
 from relkit.operators.lookups import count_lookup, register_sql_function, register_views, value_lookup
 from relkit.sources.schemas import ANIMALS, VOLUNTEERS, ZOO
@@ -321,13 +321,7 @@ def load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Data
     counts per table: rows_read = copies_dropped + rows_rejected + rows_kept.
     """
     run = _run_dir(spark, out_dir, "zoo_load")
-    built = _tables(spark, data_dir)
-    kept: dict[str, DataFrame] = {}
-    rows = []
-    for name in topological_order(ZOO_ORDER, ZOO_EDGES):
-        res = load_table(built[name], ZOO[name], kept, run, collapse_copies=name != "animals_cages")
-        kept[name] = res.kept
-        rows.append((name, *res.stats))
+    rows = load_tables(_tables(spark, data_dir), ZOO, run, keep_repeats=["animals_cages"])
     return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
 
