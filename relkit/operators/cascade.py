@@ -15,6 +15,7 @@ join per table after the mapping has been validated.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +66,15 @@ def topological_order(tables: Sequence[str], edges: Sequence[Edge]) -> list[str]
     return order
 
 
+def _levels(tables: Sequence[str], edges: Sequence[Edge]) -> list[list[str]]:
+    """``tables`` grouped by depth: each table after every parent it has in ``tables``."""
+    order = [t for t in topological_order(tables, edges) if t in tables]
+    depth: dict[str, int] = {}
+    for t in order:
+        depth[t] = 1 + max((depth[e.parent] for e in edges if e.child == t and e.parent in depth), default=-1)
+    return [[t for t in order if depth[t] == d] for d in range(max(depth.values(), default=-1) + 1)]
+
+
 @dataclass
 class CascadeResult:
     remaining: dict[str, DataFrame]
@@ -87,6 +97,7 @@ def cascade_delete(
     roots: Mapping[str, Column | DataFrame],
     out_dir: str,
     root_key: str = "id",
+    concurrency: int = 4,
 ) -> CascadeResult:
     """Delete rows matching ``roots[table]`` and, transitively, every descendant.
 
@@ -96,11 +107,11 @@ def cascade_delete(
     New versions of all tables are written under ``out_dir/<table>`` and
     returned in ``remaining``.
     """
-    order = [t for t in topological_order(list(tables), edges) if t in tables]
     deleted_keys: dict[tuple[str, str], DataFrame] = {}
     remaining: dict[str, DataFrame] = {}
     counts: dict[str, tuple[int, int]] = {}
-    for name in order:
+
+    def visit(name: str) -> tuple[str, DataFrame, dict, tuple[int, int]]:
         df = tables[name]
         root = roots.get(name)
         if isinstance(root, DataFrame):
@@ -118,12 +129,21 @@ def cascade_delete(
             marks = keys.select(F.col("_key").alias(f"_pk_{i}")).withColumn(flag, F.lit(True))
             marked = marked.join(marks, marked[e.column] == marks[f"_pk_{i}"], "left").drop(f"_pk_{i}")
             marked = marked.withColumn("_doomed", F.col("_doomed") | F.coalesce(F.col(flag), F.lit(False))).drop(flag)
+        own_keys = {}
         for pcol in sorted({e.parent_column for e in edges if e.parent == name}):
             keys = marked.where("_doomed").select(F.col(pcol).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-            deleted_keys[(name, pcol)] = write_table(keys, f"{out_dir}/_deleted_keys/{name}/{pcol}")
+            own_keys[(name, pcol)] = write_table(keys, f"{out_dir}/_deleted_keys/{name}/{pcol}")
         kept = write_table(marked.where(~F.col("_doomed")).drop("_doomed"), f"{out_dir}/{name}")
-        remaining[name] = kept
-        counts[name] = (df.count(), kept.count())
+        return name, kept, own_keys, (df.count(), kept.count())
+
+    # Tables of one depth depend only on earlier depths, so their jobs run side by side.
+    for level in _levels(list(tables), edges):
+        with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(level)))) as pool:
+            results = list(pool.map(visit, level))
+        for name, kept, own_keys, count in results:
+            remaining[name] = kept
+            deleted_keys.update(own_keys)
+            counts[name] = count
     return CascadeResult(remaining, counts)
 
 
