@@ -18,7 +18,7 @@ from relkit.operators.cleaning import LOAD_REPORT_SCHEMA, load_tables
 from relkit.operators.integrity import flag_rules, summarize_violations, violations
 from relkit.operators.lookups import count_lookup, register_sql_function, register_views, value_lookup
 from relkit.sources.schemas import ANIMALS, VOLUNTEERS, ZOO
-from relkit.sources.store import new_run_dir, write_table
+from relkit.sources.store import new_run_dir, write_table, write_tables
 from relkit.sources.zoo import EDUCATION_DEPARTMENT, zoo_tables
 
 # Answer for an animal that exists but has no (known) owner.
@@ -302,7 +302,7 @@ def build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Dat
     """Build and write the seven typed zoo tables, write their violating rows, and
     return ``(table_name, rows, violations)``."""
     run = _run_dir(spark, out_dir, "zoo_build")
-    built = {n: write_table(df, f"{run}/{n}") for n, df in _tables(spark, data_dir).items()}
+    built = write_tables(_tables(spark, data_dir), run)
     found = write_table(audit(spark, built), f"{run}/violations")
     per_table = found.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
     sizes = spark.createDataFrame([(n, built[n].count()) for n in ZOO_ORDER], "table_name string, rows bigint")
@@ -347,7 +347,7 @@ def script_run(spark: SparkSession, data_dir: str, volunteer_batch: DataFrame, a
     department closure, six reports and the two routines. Each step reads the
     tables as changed by the steps before it. Returns ``(step, rows_out, refused)``."""
     run = _run_dir(spark, out_dir, "zoo_script_run")
-    t = {n: write_table(df, f"{run}/built/{n}") for n, df in _tables(spark, data_dir).items()}
+    t = write_tables(_tables(spark, data_dir), f"{run}/built")
     steps = []
 
     def append(step: str, name: str, new_rows: DataFrame, spec, parents: Mapping[str, DataFrame]) -> None:
@@ -382,7 +382,7 @@ def script_run(spark: SparkSession, data_dir: str, volunteer_batch: DataFrame, a
         "zoo_city_volunteers": city_volunteers(t["volunteers"], t["volunteers_departments"]),
         "zoo_adoptable": adoptable(t["animals"], t["animal_types"]),
     }
-    for step, df in reports.items():
-        steps.append((step, write_table(df, f"{run}/reports/{step}").count(), False))
+    for step, written in write_tables(reports, f"{run}/reports").items():
+        steps.append((step, written.count(), False))
     register_routines(spark, t, prefix=f"zoo_{uuid.uuid4().hex[:12]}")
     return spark.createDataFrame(steps, "step string, rows_out bigint, refused boolean")

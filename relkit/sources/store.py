@@ -11,6 +11,8 @@ temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +72,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def write_tables(frames: Mapping[str, DataFrame], root: str, concurrency: int = 4) -> dict[str, DataFrame]:
+    """Write independent DataFrames to ``root/<name>`` side by side (one Spark job
+    per table, submitted together) and return DataFrames over what was written."""
+    names = list(frames)
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(names)))) as pool:
+        written = list(pool.map(lambda n: write_table(frames[n], f"{root}/{n}"), names))
+    return dict(zip(names, written))
+
+
 def create_table(spark: SparkSession, schema, path: str, if_not_exists: bool = True) -> DataFrame:
     """``CREATE TABLE [IF NOT EXISTS]``: an empty typed table at ``path``.
 
