@@ -193,30 +193,36 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def volunteer_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All volunteers by name, animal (unknown last) and department."""
     return volunteer_roster(_tables(spark, data_dir)["volunteers"])
 
 
 def animal_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every animal with its type and day.month.year birthdate, by name."""
     t = _tables(spark, data_dir)
     return animal_list(t["animals"], t["animal_types"])
 
 
 def top_owners_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five owner names with the most animals, namesakes together."""
     t = _tables(spark, data_dir)
     return top_owners(t["owners"], t["animals"])
 
 
 def caged_mammals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owned mammals sitting in a cage, labelled owner - animal."""
     t = _tables(spark, data_dir)
     return caged_mammals(t["owners"], t["animals"], t["animal_types"], t["animals_cages"], t["cages"])
 
 
 def city_volunteers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Education program assistants living in Sofia, with the address after the city."""
     t = _tables(spark, data_dir)
     return city_volunteers(t["volunteers"], t["volunteers_departments"])
 
 
 def adoptable_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ownerless animals born after 2016 that are not birds."""
     t = _tables(spark, data_dir)
     return adoptable(t["animals"], t["animal_types"])
 
@@ -243,6 +249,7 @@ def add_animals(spark: SparkSession, data_dir: str, batch: DataFrame, order, out
 
 def assign_owner_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      owner_name: str = "Customer#000000001") -> DataFrame:
+    """Give every ownerless animal to the one owner with the given name; returns every animal."""
     run = _run_dir(spark, out_dir, "zoo_assign_owner")
     t = _tables(spark, data_dir)
     return write_table(assign_owner(t["animals"], t["owners"], owner_name), f"{run}/animals")
