@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,10 +137,13 @@ def cascade_delete(
         kept = write_table(marked.where(~F.col("_doomed")).drop("_doomed"), f"{out_dir}/{name}")
         return name, kept, own_keys, (df.count(), kept.count())
 
+    if not tables:
+        return CascadeResult(remaining, counts)
+    session = next(iter(tables.values())).sparkSession
     # Tables of one depth depend only on earlier depths, so their jobs run side by side.
     for level in _levels(list(tables), edges):
         with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(level)))) as pool:
-            results = list(pool.map(visit, level))
+            results = list(pool.map(inheritable_thread_target(session)(visit), level))
         for name, kept, own_keys, count in results:
             remaining[name] = kept
             deleted_keys.update(own_keys)

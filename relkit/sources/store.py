@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "relkit.output.dir"
@@ -76,8 +77,11 @@ def write_tables(frames: Mapping[str, DataFrame], root: str, concurrency: int =
     """Write independent DataFrames to ``root/<name>`` side by side (one Spark job
     per table, submitted together) and return DataFrames over what was written."""
     names = list(frames)
+    if not names:
+        return {}
     with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(names)))) as pool:
-        written = list(pool.map(lambda n: write_table(frames[n], f"{root}/{n}"), names))
+        write = inheritable_thread_target(frames[names[0]].sparkSession)(lambda n: write_table(frames[n], f"{root}/{n}"))
+        written = list(pool.map(write, names))
     return dict(zip(names, written))
 
 
