@@ -8,6 +8,7 @@ row, matching SQL's three-valued ``WHERE``.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ from relkit.sources.store import write_table
 
 ROW_RULES = ("not_null", "check", "length", "foreign_key")
 
+log = logging.getLogger(__name__)
+
 
 class RuleViolation(ValueError):
     """New rows broke declared rules; nothing was written."""
@@ -149,6 +152,8 @@ def audited_append(
     new_rows = write_table(new_rows, f"{run}/new_rows")
     found = write_table(violations(flag_rules(new_rows, spec, parents, kinds), spec), f"{run}/violations")
     refused = not found.isEmpty()
+    if refused:
+        log.warning("append to %s refused: new rows break declared rules; see %s/violations", spec.name, run)
     if refused and raise_on_violation:
         raise RuleViolation(f"new {spec.name} rows break declared rules; see {run}/violations")
     if not refused:

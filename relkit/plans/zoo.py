@@ -333,7 +333,7 @@ def load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Data
 
 
 def register_routines(spark: SparkSession, tables: Mapping[str, DataFrame], prefix: str = "zoo") -> None:
-    """Register ``zoo_volunteer_count(department_name)`` and ``zoo_owner_of(animal_name)``."""
+    """Register ``zoo_volunteer_count(department_name)`` and ``zoo_owner_lookup(animal_name)``."""
     v = register_views(dict(tables), prefix)
     register_sql_function(
         spark, "zoo_volunteer_count", "searched_department STRING", "BIGINT",
@@ -341,7 +341,7 @@ def register_routines(spark: SparkSession, tables: Mapping[str, DataFrame], pref
               ON vo.department_id = d.id WHERE d.department_name = searched_department)""",
     )
     register_sql_function(
-        spark, "zoo_owner_of", "animal_name STRING", "STRING",
+        spark, "zoo_owner_lookup", "animal_name STRING", "STRING",
         f"""(SELECT coalesce(min_by(o.name, a.id), CASE WHEN count(a.id) > 0 THEN '{FOR_ADOPTION}' END)
              FROM {v['animals']} a LEFT JOIN {v['owners']} o ON a.owner_id = o.id
              WHERE a.name = animal_name)""",

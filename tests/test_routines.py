@@ -27,7 +27,7 @@ def test_remote_titles_table_function(spark, sf0001, run_dir):
     t = social_tables(spark, sf0001)
     social.register_routines(spark, t, prefix="t_social2")
     street, town = t["addresses"].where("street IS NOT NULL AND town IS NOT NULL").select("street", "town").first()
-    rows = spark.sql("SELECT * FROM social_remote_titles(:s, :t)", args={"s": street, "t": town}).collect()
+    rows = spark.sql("SELECT * FROM social_mark_remote(:s, :t)", args={"s": street, "t": town}).collect()
     want = social.remote_titles(t["accounts"], t["addresses"], street, town).collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, want))
 
@@ -60,5 +60,5 @@ def test_zoo_functions(spark, sf0001):
     names = _args(t["animals"].select(F.col("name").alias("animal_name")), "animal_name", "No such animal")
     batch = {r[0]: r[1] for r in zoo.owner_lookup(t["animals"], t["owners"], names).collect()}
     names.createOrReplaceTempView("t_zoo_names")
-    called = {r[0]: r[1] for r in spark.sql("SELECT animal_name, zoo_owner_of(animal_name) FROM t_zoo_names").collect()}
+    called = {r[0]: r[1] for r in spark.sql("SELECT animal_name, zoo_owner_lookup(animal_name) FROM t_zoo_names").collect()}
     assert called == batch
