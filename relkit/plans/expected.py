@@ -35,7 +35,7 @@ def with_zoo_tables(sql: str) -> str:
     return f"WITH {zoo_ctes}\n{body}"
 
 
-def oracle_queries() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> self-contained DuckDB SQL."""
     files = _sql_files()
     files.pop(_ZOO_PREFIX_FILE[: -len(".sql")])
