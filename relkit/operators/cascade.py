@@ -131,7 +131,13 @@ def cascade_delete(
             marked = marked.join(marks, marked[e.column] == marks[f"_pk_{i}"], "left").drop(f"_pk_{i}")
             marked = marked.withColumn("_doomed", F.col("_doomed") | F.coalesce(F.col(flag), F.lit(False))).drop(flag)
         own_keys = {}
-        for pcol in sorted({e.parent_column for e in edges if e.parent == name}):
+        parent_cols = sorted({e.parent_column for e in edges if e.parent == name})
+        joined = isinstance(root, DataFrame) or any(e.child == name for e in edges)
+        if parent_cols and joined:
+            # Both the deleted keys and the surviving rows read the marks; write
+            # them once instead of evaluating the joins twice.
+            marked = write_table(marked, f"{out_dir}/_marked/{name}")
+        for pcol in parent_cols:
             keys = marked.where("_doomed").select(F.col(pcol).alias("_key")).where(F.col("_key").isNotNull()).distinct()
             own_keys[(name, pcol)] = write_table(keys, f"{out_dir}/_deleted_keys/{name}/{pcol}")
         kept = write_table(marked.where(~F.col("_doomed")).drop("_doomed"), f"{out_dir}/{name}")
