@@ -161,18 +161,77 @@ def _start_landing(deduped: DataFrame, label: Callable[[DataFrame], DataFrame],
     )
 
 
+def _landed_keys(spark: SparkSession, root: str, key: str, before_batch: int) -> DataFrame:
+    """Keys already written by earlier micro-batches, clean or quarantined.
+
+    The batch folders are a partition column, so the filter on earlier batches
+    prunes whole folders and a replayed batch never sees its own output.
+    """
+    parts = []
+    for name in ("clean", "quarantine"):
+        path = f"{root}/{name}"
+        if path_exists(spark, path):
+            landed = spark.read.schema(f"{key} bigint, batch bigint").parquet(path)
+            parts.append(landed.where(F.col("batch") < before_batch).select(key))
+    if not parts:
+        return spark.createDataFrame([], f"{key} bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _start_stateless_landing(stream: DataFrame, key: str, label: Callable[[DataFrame], DataFrame],
+                             columns: list[str], root: str) -> StreamingQuery:
+    """Landing without streaming state: each micro-batch is deduplicated in batch mode
+    (partial aggregation collapses a hot copy group before the shuffle) and then
+    anti-joined with the keys earlier batches landed."""
+    spark = stream.sparkSession
+
+    def clean(batch: DataFrame) -> DataFrame:
+        return batch.where(F.size("_rules") == 0).select(*columns)
+
+    def quarantine(batch: DataFrame) -> DataFrame:
+        return batch.where(F.size("_rules") > 0).select(*columns, F.col("_rules").alias("rules"))
+
+    writer = _per_batch_writer({"clean": clean, "quarantine": quarantine}, root)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates([key]).join(_landed_keys(spark, root, key, batch_id), key, "left_anti")
+        writer(label(fresh), batch_id)
+
+    return (
+        stream.writeStream.foreachBatch(land)
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 # ============================================================ landing jobs
 
 
-def land_likes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def land_likes(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_state: bool = True
+               ) -> DataFrame:
     """Land arriving likes once each into ``<run>/clean``; likes of unknown photos or
-    accounts go to ``<run>/quarantine``. Returns the clean likes landed so far."""
+    accounts go to ``<run>/quarantine``. Returns the clean likes landed so far.
+
+    With ``keep_state`` (the default) landed ids live in the streaming state
+    store. Without it, no streaming state is kept: each micro-batch is checked
+    against the ids already landed on storage, which bounds memory at the cost
+    of reading the landed ids once per batch (suited to infrequent, large
+    batches; likes carry no event time, so a watermark cannot bound the state).
+    """
     root = out_dir or new_run_dir(spark, "likes_ingest_stream")
     label = _reference_rules({
         "photo_id": (read_table(spark, data_dir, "photos"), "id"),
         "account_id": (read_table(spark, data_dir, "accounts"), "id"),
     })
-    q = _start_landing(read_stream(spark, data_dir, LIKES).dropDuplicates(["id"]), label, LIKES.column_names, root)
+    stream = read_stream(spark, data_dir, LIKES)
+    if keep_state:
+        q = _start_landing(stream.dropDuplicates(["id"]), label, LIKES.column_names, root)
+    else:
+        q = _start_stateless_landing(stream, "id", label, LIKES.column_names, root)
     run_until_caught_up(q)
     return batches(spark, f"{root}/clean", LIKES.schema).select(*LIKES.column_names)
 

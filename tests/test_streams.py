@@ -102,3 +102,30 @@ def test_watermarked_ride_dedup_across_deliveries(spark, tmp_path):
            [(1, 1, day(1), None, 1, 1), (3, 1, day(10), None, 1, 1), (4, 1, day(2), None, 1, 1)], rides)
     second = jobs.land_rides(spark, str(data), out, copies_within="1 day")
     assert sorted(r["id"] for r in second.collect()) == [1, 2, 3]
+
+
+def test_stateless_landing_drops_copies_across_batches_and_restarts(spark, tmp_path):
+    # made-up tables for the test
+    data = tmp_path / "data"
+    _write(spark, str(data / "photos.parquet"), [(1, None, TS, 0)],
+           "id bigint, description string, capture_date timestamp_ntz, views int")
+    _write(spark, str(data / "accounts.parquet"), [(1, "u", "p", "e", "F", 1, "j", "ip")],
+           "id bigint, username string, password string, email string, gender string, age int, "
+           "job_title string, ip string")
+    likes = "id bigint, photo_id bigint, account_id bigint"
+    _write(spark, str(data / "likes.parquet"), [(1, 1, 1)] * 50 + [(2, 1, 1), (3, 5, 1)], likes)
+    out = str(tmp_path / "out")
+    first = jobs.land_likes(spark, str(data), out, keep_state=False)
+    assert sorted(r["id"] for r in first.collect()) == [1, 2]
+    _write(spark, str(data / "likes.parquet"), [(2, 1, 1), (3, 5, 1), (4, 1, 1)], likes)
+    second = jobs.land_likes(spark, str(data), out, keep_state=False)
+    assert sorted(r["id"] for r in second.collect()) == [1, 2, 4]
+    assert sorted(r["id"] for r in spark.read.parquet(f"{out}/quarantine").collect()) == [3]
+    third = jobs.land_likes(spark, str(data), out, keep_state=False)
+    assert sorted(r["id"] for r in third.collect()) == [1, 2, 4]
+
+
+def test_stateless_landing_matches_stateful(spark, sf0001, tmp_path):
+    stateful = jobs.land_likes(spark, sf0001, str(tmp_path / "a"))
+    stateless = jobs.land_likes(spark, sf0001, str(tmp_path / "b"), keep_state=False)
+    assert stateful.exceptAll(stateless).count() == 0 and stateless.exceptAll(stateful).count() == 0
