@@ -8,7 +8,8 @@ TS = datetime(2024, 1, 1, 12, 0)
 
 
 def _write(spark, path, rows, schema):
-    spark.createDataFrame(rows, schema).write.mode("append").parquet(path)
+    # one file per delivery, so each delivery is one micro-batch
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
 
 
 def test_restart_counts_copies_once(spark, tmp_path):
