@@ -38,6 +38,7 @@ def runnable_jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and write or show its result."""
     parser = argparse.ArgumentParser(prog="relkit", description="Run one relkit job.")
     parser.add_argument("job", nargs="?", help="module.function, see --list")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet datasets")

@@ -78,6 +78,8 @@ def _levels(tables: Sequence[str], edges: Sequence[Edge]) -> list[list[str]]:
 
 @dataclass
 class CascadeResult:
+    """New table versions and (rows before, rows after) per table."""
+
     remaining: dict[str, DataFrame]
     counts: dict[str, tuple[int, int]]  # table -> (rows_before, rows_after)
 

@@ -169,6 +169,7 @@ def assign_owner(animals: DataFrame, owners: DataFrame, owner_name: str) -> Data
 
 
 def new_volunteers(volunteers: DataFrame, batch: DataFrame, order) -> DataFrame:
+    """Volunteers from a batch, numbered after the largest volunteer id in ``order``."""
     return with_new_ids(volunteers, batch, order, VOLUNTEERS)
 
 

@@ -68,6 +68,8 @@ class Check:
 
 @dataclass(frozen=True)
 class ForeignKey:
+    """``column`` references ``parent.parent_column``; deletes and key changes cascade."""
+
     column: str
     parent: str
     parent_column: str = "id"
@@ -75,6 +77,8 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A declared table: columns, key, UNIQUE columns, CHECK rules and foreign keys."""
+
     name: str
     columns: tuple[Col, ...]
     key: tuple[str, ...] = ()

@@ -51,6 +51,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
+    """Folder under which jobs create their run folders."""
     return (_conf(spark, OUTPUT_DIR_CONF) or checkpoint_root(spark) + "/relkit-output").rstrip("/")
 
 
@@ -67,6 +68,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -107,6 +109,7 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (a table written as many files)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

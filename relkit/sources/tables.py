@@ -15,6 +15,7 @@ from relkit.sources.schemas import ALL_SPECS, SOCIAL, TAXI, TableSpec
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -39,10 +40,12 @@ def categories_from_region(region: DataFrame) -> DataFrame:
 
 
 def social_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six social tables, read with their declared schemas."""
     return {name: read_table(spark, data_dir, spec) for name, spec in SOCIAL.items()}
 
 
 def taxi_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six stored taxi tables plus the categories built from region."""
     tables = {name: read_table(spark, data_dir, spec) for name, spec in TAXI.items()}
     tables["categories"] = categories_from_region(read_shared(spark, data_dir, "region"))
     return tables

@@ -28,6 +28,7 @@ def _cast(df: DataFrame, table: str) -> DataFrame:
 
 
 def owners(customer: DataFrame) -> DataFrame:
+    """Owners from customers; every tenth owner shares one name."""
     k = F.col("c_custkey")
     return _cast(
         customer.select(
@@ -41,6 +42,7 @@ def owners(customer: DataFrame) -> DataFrame:
 
 
 def animal_types(region: DataFrame) -> DataFrame:
+    """The five animal types, one per region."""
     k = F.col("r_regionkey")
     return _cast(
         region.select(
@@ -52,6 +54,7 @@ def animal_types(region: DataFrame) -> DataFrame:
 
 
 def cages(supplier: DataFrame) -> DataFrame:
+    """Cages from suppliers, each for one animal type."""
     k = F.col("s_suppkey")
     return _cast(
         supplier.select((k + 1).alias("id"), (k % 5 + 1).alias("animal_type_id")), "cages"
@@ -59,6 +62,7 @@ def cages(supplier: DataFrame) -> DataFrame:
 
 
 def animals(part: DataFrame) -> DataFrame:
+    """Animals from parts, with spread-out birthdates; every fourth has no owner."""
     k = F.col("p_partkey")
     return _cast(
         part.select(
@@ -73,6 +77,7 @@ def animals(part: DataFrame) -> DataFrame:
 
 
 def volunteers_departments(nation: DataFrame) -> DataFrame:
+    """Departments from the first eight nations; the first is renamed."""
     k = F.col("n_nationkey")
     return _cast(
         nation.where(k < 8).select(
@@ -84,6 +89,7 @@ def volunteers_departments(nation: DataFrame) -> DataFrame:
 
 
 def volunteers(customer: DataFrame) -> DataFrame:
+    """Volunteers from customers, with Sofia and other addresses, some without an animal."""
     k = F.col("c_custkey")
     address = (
         F.when(k % 5 == 0, F.concat(F.lit("Sofia, "), k.cast("string"), F.lit(" Elm")))
@@ -105,6 +111,7 @@ def volunteers(customer: DataFrame) -> DataFrame:
 
 
 def animals_cages(lineitem: DataFrame) -> DataFrame:
+    """Animal-cage links from the first line of each order."""
     return _cast(
         lineitem.where(F.col("l_linenumber") == 1).select(
             (F.col("l_suppkey") + 1).alias("cage_id"),
