@@ -55,3 +55,21 @@ def test_cascade_leaves_no_child_of_a_deleted_parent(spark, tmp_path_factory, li
     left = res.remaining["likes"].collect()
     assert all(r["photo_id"] not in set(doomed_photos) for r in left)
     assert len(left) == sum(1 for r in likes if r[1] not in set(doomed_photos))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 5)), st.one_of(st.none(), st.sampled_from("ab"))),
+                max_size=30))
+def test_repeated_keys_match_brute_force(spark, rows):
+    from relkit.operators.integrity import key_versions
+    from relkit.sources.schemas import Col, TableSpec
+
+    spec = TableSpec("t", (Col("id", "bigint", True), Col("v", "string")), key=("id",))
+    df = spark.createDataFrame(rows, "id bigint, v string")
+    got = {(r["id"], r["copies"], r["versions"]) for r in key_versions(df, spec).collect()}
+    want = set()
+    for key in {r[0] for r in rows}:
+        held = [r for r in rows if r[0] == key]
+        if len(held) > 1 or key is None:
+            want.add((key, len(held), len(set(held))))
+    assert got == want
