@@ -73,3 +73,20 @@ def test_repeated_keys_match_brute_force(spark, rows):
         if len(held) > 1 or key is None:
             want.add((key, len(held), len(set(held))))
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(1, 8)), max_size=30), st.lists(st.integers(1, 8), max_size=6),
+       st.lists(st.one_of(st.none(), st.text(alphabet=" abé", max_size=6)), max_size=20))
+def test_orphans_and_lengths_match_brute_force(spark, child_keys, parent_keys, texts):
+    from relkit.functions import overlong
+    from relkit.operators.integrity import missing_parents
+
+    child = spark.createDataFrame([(k,) for k in child_keys], "k bigint")
+    parent = spark.createDataFrame([(k,) for k in parent_keys], "id bigint")
+    got = {(r["value"], r["rows"]) for r in missing_parents(child, "k", parent).collect()}
+    want = {(k, child_keys.count(k)) for k in set(child_keys) if k is not None and k not in parent_keys}
+    assert got == want
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    flags = [r[0] for r in df.select(overlong("t", 3)).collect()]
+    assert flags == [t is not None and len(t.rstrip(" ")) > 3 for t in texts]
