@@ -7,7 +7,9 @@ with a checkpoint folder, so a stopped job restarts where it left off.
   key in the checkpointed state store, so a re-delivered copy is dropped
   whether it arrives in the same batch, a later batch or after a restart.
   Ride streams can bound that state with a watermark on the ride start when
-  copies are known to arrive within a delay (:func:`drop_ride_copies`).
+  copies are known to arrive within a delay (:func:`drop_ride_copies`); the
+  likes landing can instead run without streaming state, checking each
+  micro-batch against the ids already landed (``keep_state=False``).
   Each micro-batch is written to its own ``batch=<id>`` folder in overwrite
   mode, so a batch replayed after a failure replaces its partial output
   instead of adding to it.
