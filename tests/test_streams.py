@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from relkit.streaming import jobs
 
 TS = datetime(2024, 1, 1, 12, 0)
@@ -130,3 +132,14 @@ def test_stateless_landing_matches_stateful(spark, sf0001, tmp_path):
     stateful = jobs.land_likes(spark, sf0001, str(tmp_path / "a"))
     stateless = jobs.land_likes(spark, sf0001, str(tmp_path / "b"), keep_state=False)
     assert stateful.exceptAll(stateless).count() == 0 and stateless.exceptAll(stateful).count() == 0
+
+
+def test_ride_details_and_quarantine_partition_the_rides(spark, sf0001, tmp_path):
+    out = str(tmp_path / "details")
+    details = jobs.ride_details_stream(spark, sf0001, out)
+    quarantined = spark.read.parquet(f"{out}/quarantine").select(F.col("id").alias("ride_id"))
+    rides = spark.read.parquet(f"{sf0001}/courses.parquet").select(F.col("id").alias("ride_id")).distinct()
+    landed = details.select("ride_id")
+    assert landed.join(quarantined, "ride_id").count() == 0
+    assert landed.unionByName(quarantined).exceptAll(rides).count() == 0
+    assert rides.exceptAll(landed.unionByName(quarantined)).count() == 0
