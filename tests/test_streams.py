@@ -143,3 +143,11 @@ def test_ride_details_and_quarantine_partition_the_rides(spark, sf0001, tmp_path
     assert landed.join(quarantined, "ride_id").count() == 0
     assert landed.unionByName(quarantined).exceptAll(rides).count() == 0
     assert rides.exceptAll(landed.unionByName(quarantined)).count() == 0
+
+
+def test_engagement_stream_equals_batch_report(spark, sf0001, tmp_path):
+    from relkit.plans import social
+
+    stream = jobs.engagement_counts(spark, sf0001, str(tmp_path / "eng"))
+    batch = social.engagement_job(spark, sf0001).where("likes_count > 0 OR comments_count > 0")
+    assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
