@@ -13,3 +13,10 @@ def test_runs_a_job_and_writes_its_result(spark, sf0001, tmp_path):
     out = str(tmp_path / "cars")
     assert main(["taxi.car_list_job", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf0001}/cars.parquet").count()
+
+
+def test_every_runnable_job_describes_itself():
+    import inspect
+
+    missing = [name for name, fn in runnable_jobs().items() if not inspect.getdoc(fn)]
+    assert missing == []
