@@ -31,7 +31,7 @@ SEED = 42
 LEVEL_BASE = 1.5
 PROBES = 4
 #: Bits for each entry of the filter, before rounding up to a power of two.
-ENTRY_BITS = 10
+ENTRY_BITS = 8
 MOST_FILTER_BYTES = 64 << 20
 #: Words whose exact counts are broadcast, at most.
 MOST_COMMON_WORDS = 4_000_000
@@ -40,7 +40,9 @@ LEAST_PAIRS = 2
 #: Weight of the word pair's estimate against that of the word alone.
 PAIR_WEIGHT = 0.2
 SEGMENT_BYTES = 32 << 20
-CHUNK_BYTES = 16 << 20
+#: Text that a task counts or scores at a time; counting larger chunks sends fewer rows on.
+COUNT_BYTES = 6 << 20
+SCORE_BYTES = 2 << 20
 
 _WORDS, _PAIRS = 0, 1
 END = xxhash.xxh64_intdigest(b" ", SEED)  # no word has a space
@@ -82,11 +84,14 @@ def level_counts(n: int = 128) -> np.ndarray:
     return np.concatenate(([0.0], np.sqrt(np.ceil(edges - 1e-9) * np.maximum(np.ceil(edges), np.ceil(edges * LEVEL_BASE - 1e-9) - 1))))
 
 
-def _bits(keys: np.ndarray, level: int | np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The filter bits of each key at a level, one row for each probe."""
-    spread = mixed(keys + np.asarray(level, np.uint64) * np.uint64(0xD1342543DE82EF95))
-    step = (spread >> np.uint64(32)) | np.uint64(1)
-    return np.stack([(spread + np.uint64(i) * step) & (size - np.uint64(1)) for i in range(PROBES)])
+def _spread(keys: np.ndarray, level: int | np.ndarray) -> np.ndarray:
+    """A hash of each key at a level, from which its probes are derived."""
+    return mixed(keys + np.asarray(level, np.uint64) * np.uint64(0xD1342543DE82EF95))
+
+
+def _bit(spread: np.ndarray, probe: int, size: np.ndarray) -> np.ndarray:
+    """The filter bit that a probe looks at; ``size`` is a power of two."""
+    return ((spread + np.uint64(probe) * ((spread >> np.uint64(32)) | np.uint64(1))) & (size - np.uint64(1))).astype(np.int64)
 
 
 def filter_part(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarray:
@@ -96,18 +101,19 @@ def filter_part(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.nda
     size = min(1 << (wanted - 1).bit_length(), 1 << ((8 * most_bytes).bit_length() - 1))
     part = np.zeros(size, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        part[_bits(keys[levels >= level], level, np.uint64(size))] = True
+        spread = _spread(keys[levels >= level], level)
+        for probe in range(PROBES):
+            part[_bit(spread, probe, np.uint64(size))] = True
     return np.packbits(part, bitorder="little")
 
 
 class CountFilter:
     """The parts of the filter, side by side."""
 
-    def __init__(self, parts: list[bytes]):
-        self.bits = np.frombuffer(b"".join(parts), np.uint8)
-        sizes = np.array([len(p) for p in parts])
+    def __init__(self, bits: np.ndarray, sizes: np.ndarray):
+        self.bits = bits
         self.first, self.size = np.cumsum(sizes) - sizes, (8 * sizes).astype(np.uint64)
-        self.shift = np.uint64(64 - (len(parts) - 1).bit_length()) if len(parts) > 1 else None
+        self.shift = np.uint64(64 - (len(sizes) - 1).bit_length()) if len(sizes) > 1 else None
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Approximate count of every key: the levels are probed until one is missing."""
@@ -115,9 +121,11 @@ class CountFilter:
         first, size = self.first[part], self.size[part]
         levels, open_ = np.zeros(len(keys), np.int64), np.arange(len(keys))
         while len(open_):
-            bit = _bits(keys[open_], levels[open_] + 1, size[open_]).astype(np.int64)
-            there = (self.bits[first[open_] + (bit >> 3)] >> (bit & 7).astype(np.uint8)) & 1
-            open_ = open_[there.all(axis=0)]
+            spread = _spread(keys[open_], levels[open_] + 1)
+            for probe in range(PROBES):
+                bit = _bit(spread, probe, size[open_])
+                there = (self.bits[first[open_] + (bit >> 3)] >> (bit & 7).astype(np.uint8)) & 1 == 1
+                open_, spread = open_[there], spread[there]
             levels[open_] += 1
         return level_counts()[np.minimum(levels, 127)]
 
@@ -127,7 +135,7 @@ def count_tokens(docs: DataFrame, n_segments: int) -> DataFrame:
     shift = 64 - (n_segments - 1).bit_length()
 
     def counted(batches):
-        for chunk in cut_batches(batches, 0, CHUNK_BYTES):
+        for chunk in cut_batches(batches, 0, COUNT_BYTES):
             tokens, _ = token_hashes(chunk.column(0).to_pylist())
             for kind, keys in ((_WORDS, tokens), (_PAIRS, pair_hashes(tokens))):
                 keys, counts = np.unique(keys, return_counts=True)
@@ -179,6 +187,13 @@ def merge_segments(counts: DataFrame, n_segments: int) -> DataFrame:
     )
 
 
+def _joined(model: DataFrame, column: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """A packed column of all segments as one array, and the bytes of each; zeros for an empty model."""
+    parts = [r[0] for r in model.orderBy("segment").select(column).collect()]
+    joined = np.frombuffer(b"".join(parts), kind)
+    return (joined, np.array([len(p) for p in parts])) if len(joined) else (np.zeros(8, kind), np.array([8]))
+
+
 def score_documents(docs: DataFrame, training: Column, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score all documents with a model of those for which ``training`` is true.
 
@@ -200,27 +215,25 @@ def score_documents(docs: DataFrame, training: Column, *, id_col: str = "doc_id"
         F.coalesce(F.sum(F.octet_length("rare_words")), F.lit(0)),
     ).first()
     # Bounded by MOST_FILTER_BYTES and MOST_COMMON_WORDS.
-    parts = model.select("segment", "filter", "words", "n").orderBy("segment").collect()
-    shared = spark.sparkContext.broadcast([tuple(bytes(x) for x in r[1:]) for r in parts])
-    del parts
+    bits, sizes = _joined(model, "filter", np.uint8)
+    words, exact = (_joined(model, column, kind)[0] for column, kind in (("words", np.uint64), ("n", np.int64)))
+    shared = spark.sparkContext.broadcast((bits, sizes, words, exact))
+    del bits, words, exact
     all_weight = float(n_tokens + n_distinct + 1)
 
     def scored(batches):
-        known = CountFilter([p[0] for p in shared.value] or [bytes(8)])
-        words = np.frombuffer(b"".join(p[1] for p in shared.value), np.uint64)
-        exact = np.append(np.frombuffer(b"".join(p[2] for p in shared.value), np.int64), 0)
-        for chunk in cut_batches(batches, 1, CHUNK_BYTES):
+        bits, sizes, words, exact = shared.value
+        known = CountFilter(bits, sizes)
+        for chunk in cut_batches(batches, 1, SCORE_BYTES):
             tokens, starts = token_hashes(chunk.column(1).to_pylist())
             lengths = np.diff(starts, append=len(tokens))
             distinct, which = np.unique(tokens, return_inverse=True)
-            at = np.searchsorted(words, distinct)
-            found = np.append(words, np.uint64(0))[at] == distinct
-            found &= at < len(words)
-            count = exact[np.where(found, at, len(words))]
+            at = np.minimum(np.searchsorted(words, distinct), len(words) - 1)
+            found = words[at] == distinct
+            count = np.where(found, exact[at], 0)
             base = np.log10((count + 1) / all_weight)[which]
             near = known.counts(distinct)
-            pairs, pair = np.unique(pair_hashes(tokens), return_inverse=True)
-            together = known.counts(pairs)[pair]
+            together = known.counts(pair_hashes(tokens))
             before = np.concatenate((known.counts(np.array([END], np.uint64)), near[which[:-1]]))
             alone = ((near + 1) / all_weight)[which]
             follows = np.minimum(1.0, together / np.maximum(before, 1.0))
@@ -244,15 +257,17 @@ def score_documents(docs: DataFrame, training: Column, *, id_col: str = "doc_id"
         scored, f"id {texts.schema['id'].dataType.simpleString()}, n_tokens bigint, n_known bigint, base_score double, "
         "score double, others array<bigint>",
     )
+    result = write_table(result.withColumn("row", F.monotonically_increasing_id()), f"{folder}/scores")
+    shared.destroy()
     if rare:
-        result = _with_rare_words(result, model, f"{folder}/scores")
+        result = _with_rare_words(result, model)
     return result.select(
         F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(n_tokens).cast("bigint").alias("train_tokens"),
         "base_score", "score",
     )
 
 
-def _with_rare_words(result: DataFrame, model: DataFrame, folder: str) -> DataFrame:
+def _with_rare_words(scored: DataFrame, model: DataFrame) -> DataFrame:
     """Add what words outside the broadcast counts contribute; they were taken for unseen."""
 
     def unpacked(batches):
@@ -263,7 +278,6 @@ def _with_rare_words(result: DataFrame, model: DataFrame, folder: str) -> DataFr
                 )
 
     counts = model.select("rare_words", "rare_n").mapInArrow(unpacked, "word bigint, n bigint")
-    scored = write_table(result.withColumn("row", F.monotonically_increasing_id()), folder)
     more = (
         scored.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
         .join(counts, "word").groupBy("row")
