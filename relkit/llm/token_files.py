@@ -31,7 +31,7 @@ from relkit.sources.store import new_run_dir, write_table
 from relkit.sources.tables import read_shared
 
 END_ID = 2
-FILE_IDS = 8 << 20
+FILE_IDS = 4 << 20
 BLOCK_IDS = 1 << 20
 LANES = 2048
 #: The frequencies of a table sum to this power of two.
@@ -155,7 +155,7 @@ class TokenFile:
 class CachedEncoder:
     """Encodes texts with a tokenizer, each different piece of text only once."""
 
-    def __init__(self, tokenizer_json: str, end_id: int, most_pieces: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, end_id: int, most_pieces: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id, self.most_pieces = Tokenizer.from_str(tokenizer_json), end_id, most_pieces
@@ -218,7 +218,7 @@ def write_tokens(
             n_tokens = sum(map(len, ids))
             return pa.RecordBatch.from_pylist([{"part": part, "number": number, "file": name, "n_tokens": n_tokens}])
 
-        for some in cut_batches(batches, 1, 4 << 20):
+        for some in cut_batches(batches, 1, 2 << 20):
             ids, lengths = encoder.encode(some.column(1).to_pylist())
             if held and sum(len(h[2]) for h in held) + len(ids) > file_ids:
                 yield end_file()
