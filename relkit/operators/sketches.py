@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 def lg_k_for(relative_error: float, sigmas: float = 5.0) -> int:
     """Smallest ``lg_k`` whose standard error times ``sigmas`` stays within ``relative_error``."""
-    needed = (1.04 * sigmas / relative_error) ** 2
-    return max(4, min(21, math.ceil(math.log2(needed))))
+    lg_k = max(4, math.ceil(2 * math.log2(1.04 * sigmas / relative_error)))
+    if lg_k > 21:
+        raise ValueError(f"no sketch is large enough for a relative error of {relative_error}")
+    return lg_k
 
 
 def distinct_estimate(

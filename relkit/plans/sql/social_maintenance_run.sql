@@ -1,17 +1,12 @@
--- Addresses after deriving from female accounts (unless the audit refuses), recoding and purging.
+-- Addresses after deriving from female accounts, recoding and purging.
 WITH derived AS (
   SELECT CAST((SELECT coalesce(max(id), 0) FROM addresses) + row_number() OVER (ORDER BY id) AS BIGINT) AS id,
          username AS street, password AS town, ip AS country, CAST(age AS BIGINT) AS account_id
   FROM accounts WHERE gender = 'F'),
-refused AS (
-  SELECT count(*) > 0 AS r FROM derived
-  WHERE street IS NULL OR town IS NULL OR country IS NULL OR account_id IS NULL
-     OR length(rtrim(street)) > 30 OR length(rtrim(town)) > 30 OR length(rtrim(country)) > 30
-     OR account_id NOT IN (SELECT id FROM accounts WHERE id IS NOT NULL)),
 appended AS (
   SELECT * FROM addresses
   UNION ALL
-  SELECT * FROM derived WHERE NOT (SELECT r FROM refused)),
+  SELECT * FROM derived),
 recoded AS (
   SELECT id, street, town,
          CASE WHEN country LIKE 'B%' THEN 'Blocked' WHEN country LIKE 'T%' THEN 'Test'

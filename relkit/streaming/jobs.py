@@ -55,24 +55,9 @@ def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_b
     return reader.option("pathGlobFilter", f"{spec.name}.parquet").parquet(data_dir)
 
 
-def drop_ride_copies(rides: DataFrame, copies_within: str | None = None) -> DataFrame:
-    """Drop re-delivered rides, keeping the first of each id.
-
-    Without ``copies_within`` every landed id stays in the state store, so a
-    copy is dropped however late it comes. With a delay such as ``"3 days"``,
-    a watermark on the ride start lets the state of older ids be evicted: the
-    state then stays bounded, copies within the delay are still dropped, and
-    rides (copies or not) older than the watermark are dropped as late. Use it
-    only where re-deliveries and late rides are known to arrive within that
-    delay.
-    """
-    if copies_within is None:
-        return rides.dropDuplicates(["id"])
-    # Watermarks need a zoned timestamp; the cast keeps the order of start times.
-    timed = rides.withColumn("_event_time", F.col("start").cast("timestamp"))
-    return timed.withWatermark("_event_time", copies_within).dropDuplicatesWithinWatermark(["id"]).drop(
-        "_event_time"
-    )
+def drop_ride_copies(rides: DataFrame) -> DataFrame:
+    """Drop re-delivered rides, keeping the first of each id however late a copy comes."""
+    return rides.dropDuplicates(["id"])
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -99,7 +84,9 @@ def latest_rows(changes: DataFrame, key: str, batch_col: str = "batch") -> DataF
 
 
 def _newest_snapshot(spark: SparkSession, root: str) -> int | None:
-    done = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, f"{root}/snapshots") if n.startswith("upto=")]
+    """The last batch in the newest complete snapshot; Spark marks a folder once all of it is written."""
+    folders = [n for n in list_subfolders(spark, f"{root}/snapshots") if n.startswith("upto=")]
+    done = [int(n.split("=", 1)[1]) for n in folders if path_exists(spark, f"{root}/snapshots/{n}/_SUCCESS")]
     return max(done) if done else None
 
 
@@ -120,7 +107,8 @@ def compact(spark: SparkSession, root: str, schema: str, key: str) -> DataFrame:
     since the newest snapshot, and return it. Readers then skip older changes."""
     current = current_rows(spark, root, schema, key)
     last = current.agg(F.max("batch")).first()[0]
-    if last is None or (_newest_snapshot(spark, root) or -1) >= last:
+    newest = _newest_snapshot(spark, root)
+    if last is None or (newest is not None and newest >= last):
         return current
     path = f"{root}/snapshots/upto={last}"
     current.write.mode("overwrite").parquet(path)
@@ -238,11 +226,9 @@ def land_likes(spark: SparkSession, data_dir: str, out_dir: str | None = None, k
     return batches(spark, f"{root}/clean", LIKES.schema).select(*LIKES.column_names)
 
 
-def land_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-               copies_within: str | None = None) -> DataFrame:
+def land_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land arriving rides once each into ``<run>/clean``; rides with a non-positive
-    bill or a missing address, car or rider go to ``<run>/quarantine``.
-    ``copies_within`` bounds the deduplication state (see :func:`drop_ride_copies`)."""
+    bill or a missing address, car or rider go to ``<run>/quarantine``."""
     root = out_dir or new_run_dir(spark, "courses_ingest_stream")
     label = _reference_rules(
         {
@@ -252,7 +238,7 @@ def land_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         },
         {"bill_positive": F.col("bill") > 0},
     )
-    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES), copies_within)
+    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES))
     q = _start_landing(rides, label, COURSES.column_names, root)
     run_until_caught_up(q)
     return batches(spark, f"{root}/clean", COURSES.schema).select(*COURSES.column_names)
@@ -305,8 +291,7 @@ def current_engagement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def car_billing_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       copies_within: str | None = None) -> DataFrame:
+def car_billing_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-car distinct ride counts and exact mean bills kept current while rides arrive.
 
     Only cars present in ``cars`` are counted; copies count once across
@@ -314,7 +299,7 @@ def car_billing_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = out_dir or new_run_dir(spark, "taxi_car_billing_stream")
     cars = read_table(spark, data_dir, "cars").select(F.col("id").alias("car_id")).distinct()
-    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES), copies_within).join(cars, "car_id", "left_semi")
+    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES)).join(cars, "car_id", "left_semi")
     per_car = rides.groupBy("car_id").agg(
         F.count(F.lit(1)).alias("rides"),
         F.sum("bill").alias("total"),
@@ -343,14 +328,13 @@ def current_car_billing(spark: SparkSession, root: str) -> DataFrame:
 DETAIL_COLUMNS = ["ride_id", "address", "day_time", "bill", "full_name", "make", "model", "category_name"]
 
 
-def ride_details_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        copies_within: str | None = None) -> DataFrame:
+def ride_details_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Enrich each arriving ride with address, rider, car and category details and
     append it once to ``<run>/details``; rides with a missing parent go to
     ``<run>/quarantine``. Returns the details appended so far."""
     root = out_dir or new_run_dir(spark, "taxi_ride_details_stream")
     t = taxi_tables(spark, data_dir)
-    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES), copies_within)
+    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -1,7 +1,9 @@
 """Estimated distinct counts against exact counts of the stored tables (held-out accuracy)."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from relkit.operators.sketches import lg_k_for
 from relkit.plans import social, taxi
 from relkit.sources.tables import read_table
 
@@ -43,3 +45,8 @@ def test_top_liked_within_one_percent(spark, sf001):
         assert abs(r["likes_estimate"] - counts[r["photo_id"]]) <= 0.01 * counts[r["photo_id"]]
         assert counts[r["photo_id"]] >= 0.98 * tenth
     assert all(p in listed for p, c in counts.items() if c > 1.02 * tenth)
+
+
+def test_an_error_no_sketch_can_meet_is_refused():
+    with pytest.raises(ValueError):
+        lg_k_for(0.001)

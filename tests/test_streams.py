@@ -73,18 +73,7 @@ def test_billing_stream_equals_batch_report(spark, sf0001):
         "id", "make", "mileage", "count_of_courses", "average_bill")).count() == 0
 
 
-def test_watermarked_ride_dedup_matches_exact_when_delay_covers_the_data(spark, sf0001, tmp_path):
-    exact = jobs.land_rides(spark, sf0001, str(tmp_path / "exact"))
-    bounded = jobs.land_rides(spark, sf0001, str(tmp_path / "bounded"), copies_within="36500 days")
-    assert exact.count() == bounded.count()
-    assert exact.exceptAll(bounded).count() == 0
-    exact_bill = jobs.car_billing_counts(spark, sf0001, str(tmp_path / "bill_exact"))
-    bounded_bill = jobs.car_billing_counts(spark, sf0001, str(tmp_path / "bill_bounded"), copies_within="36500 days")
-    assert exact_bill.exceptAll(bounded_bill).count() == 0
-    assert bounded_bill.exceptAll(exact_bill).count() == 0
-
-
-def test_watermarked_ride_dedup_across_deliveries(spark, tmp_path):
+def test_very_late_rides_land_and_copies_do_not(spark, tmp_path):
     # made-up taxi tables for the test
     data = tmp_path / "data"
     _write(spark, str(data / "taxi_addresses.parquet"), [(1, "A")], "id bigint, name string")
@@ -98,13 +87,21 @@ def test_watermarked_ride_dedup_across_deliveries(spark, tmp_path):
 
     _write(spark, str(data / "courses.parquet"), [(1, 1, day(1), None, 1, 1), (2, 1, day(10), None, 1, 1)], rides)
     out = str(tmp_path / "out")
-    first = jobs.land_rides(spark, str(data), out, copies_within="1 day")
+    first = jobs.land_rides(spark, str(data), out)
     assert sorted(r["id"] for r in first.collect()) == [1, 2]
-    # second delivery: a copy of ride 1, a new ride 3, and ride 4 older than the watermark
+    # second delivery: a copy of ride 1, a new ride 3, and ride 4 that started long before
     _write(spark, str(data / "courses.parquet"),
            [(1, 1, day(1), None, 1, 1), (3, 1, day(10), None, 1, 1), (4, 1, day(2), None, 1, 1)], rides)
-    second = jobs.land_rides(spark, str(data), out, copies_within="1 day")
-    assert sorted(r["id"] for r in second.collect()) == [1, 2, 3]
+    second = jobs.land_rides(spark, str(data), out)
+    assert sorted(r["id"] for r in second.collect()) == [1, 2, 3, 4]
+
+
+def test_counts_survive_a_stop_inside_a_snapshot(spark, sf0001, tmp_path):
+    for job in (jobs.car_billing_counts, jobs.engagement_counts):
+        out = str(tmp_path / job.__name__)
+        want = job(spark, sf0001, out).collect()
+        (tmp_path / job.__name__ / "snapshots" / "upto=999").mkdir()  # begun, never completed
+        assert sorted(map(tuple, job(spark, sf0001, out).collect()), key=str) == sorted(map(tuple, want), key=str)
 
 
 def test_stateless_landing_drops_copies_across_batches_and_restarts(spark, tmp_path):
