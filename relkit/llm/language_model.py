@@ -15,19 +15,17 @@ others are joined.
 
 from __future__ import annotations
 
-from itertools import chain
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relkit.llm.words import cut_batches, lower_spaced_words
+from relkit.llm.words import WHITE, cut_batches, mixed, span_hashes
 from relkit.sources.store import new_run_dir, write_table
 from relkit.sources.tables import read_shared
 
-SEED = 42
 LEVEL_BASE = 1.5
 PROBES = 4
 #: Bits for each entry of the filter, before rounding up to a power of two.
@@ -45,26 +43,21 @@ COUNT_BYTES = 6 << 20
 SCORE_BYTES = 2 << 20
 
 _WORDS, _PAIRS = 0, 1
-END = xxhash.xxh64_intdigest(b" ", SEED)  # no word has a space
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Well-spread 64-bit numbers from 64-bit numbers (the finaliser of SplitMix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+#: What each byte counts in a word's hash; white space counts nothing.
+BYTE_VALUES = np.where(WHITE, np.uint64(0), mixed(np.arange(1, 257, dtype=np.uint64)))
+END = mixed(np.array([257], np.uint64))[0]
 
 
 def token_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens of the texts, an end after each text, and where each text starts."""
-    words = [lower_spaced_words(t) for t in texts]
-    number = {w: xxhash.xxh64_intdigest(w, SEED) for w in set().union(*words)}
-    number[None] = END
-    for text in words:
-        text.append(None)
-    lengths = np.array([len(text) for text in words])
-    tokens = np.fromiter(map(number.__getitem__, chain.from_iterable(words)), np.uint64, int(lengths.sum()))
-    return tokens, np.cumsum(lengths) - lengths
+    texts = [t or b"" for t in texts]
+    data = np.frombuffer(b" ".join([b"", *texts, b""]).lower(), np.uint8)
+    starts = np.flatnonzero(WHITE[data[:-1]] & ~WHITE[data[1:]]) + 1
+    words = span_hashes(data, starts, BYTE_VALUES)
+    ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+    return np.insert(words, ends, END), np.append(0, ends[:-1]) + np.arange(len(texts))
 
 
 def pair_hashes(tokens: np.ndarray) -> np.ndarray:
@@ -89,21 +82,25 @@ def _spread(keys: np.ndarray, level: int | np.ndarray) -> np.ndarray:
     return mixed(keys + np.asarray(level, np.uint64) * np.uint64(0xD1342543DE82EF95))
 
 
-def _bit(spread: np.ndarray, probe: int, size: np.ndarray) -> np.ndarray:
-    """The filter bit that a probe looks at; ``size`` is a power of two."""
-    return ((spread + np.uint64(probe) * ((spread >> np.uint64(32)) | np.uint64(1))) & (size - np.uint64(1))).astype(np.int64)
+def _bits(spread: np.ndarray) -> list[np.ndarray]:
+    """The bits, 0 to 63, that the probes look at within one word of the filter."""
+    return [(spread >> np.uint64(58 - 6 * probe)) & np.uint64(63) for probe in range(PROBES)]
 
 
 def filter_part(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarray:
-    """A Bloom filter that holds every key with all levels up to its count's."""
+    """A Bloom filter that holds every key with all levels up to its count's.
+
+    All probes for a key at one level fall into the same 64-bit word.
+    """
     levels = levels_of(counts)
     wanted = max(64, int(ENTRY_BITS * levels.sum()))
     size = min(1 << (wanted - 1).bit_length(), 1 << ((8 * most_bytes).bit_length() - 1))
     part = np.zeros(size, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         spread = _spread(keys[levels >= level], level)
-        for probe in range(PROBES):
-            part[_bit(spread, probe, np.uint64(size))] = True
+        word = (spread & np.uint64(size // 64 - 1)) << np.uint64(6)
+        for bit in _bits(spread):
+            part[word | bit] = True
     return np.packbits(part, bitorder="little")
 
 
@@ -111,22 +108,21 @@ class CountFilter:
     """The parts of the filter, side by side."""
 
     def __init__(self, bits: np.ndarray, sizes: np.ndarray):
-        self.bits = bits
-        self.first, self.size = np.cumsum(sizes) - sizes, (8 * sizes).astype(np.uint64)
+        self.words = bits.view("<u8")
+        self.first, self.mask = ((np.cumsum(sizes) - sizes) // 8).astype(np.uint64), (sizes // 8 - 1).astype(np.uint64)
         self.shift = np.uint64(64 - (len(sizes) - 1).bit_length()) if len(sizes) > 1 else None
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Approximate count of every key: the levels are probed until one is missing."""
         part = (keys >> self.shift).astype(np.int64) if self.shift is not None else np.zeros(len(keys), np.int64)
-        first, size = self.first[part], self.size[part]
-        levels, open_ = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        first, mask = self.first[part], self.mask[part]
+        levels, open_, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
         while len(open_):
-            spread = _spread(keys[open_], levels[open_] + 1)
-            for probe in range(PROBES):
-                bit = _bit(spread, probe, size[open_])
-                there = (self.bits[first[open_] + (bit >> 3)] >> (bit & 7).astype(np.uint8)) & 1 == 1
-                open_, spread = open_[there], spread[there]
-            levels[open_] += 1
+            level += 1
+            spread = _spread(keys[open_], level)
+            probes = reduce(np.bitwise_or, (np.uint64(1) << bit for bit in _bits(spread)))
+            open_ = open_[self.words[first[open_] + (spread & mask[open_])] & probes == probes]
+            levels[open_] = level
         return level_counts()[np.minimum(levels, 127)]
 
 
