@@ -15,9 +15,11 @@ from __future__ import annotations
 import io
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relkit.llm.shared_files import new_file, open_file
-from relkit.llm.words import cut_batches
+from relkit.llm.words import WHITE, cut_batches, mixed, span_hashes
 from relkit.sources.store import new_run_dir, write_table
 from relkit.sources.tables import read_shared
 
@@ -39,10 +41,12 @@ SCALE_BITS = 20
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 
-#: Pieces that no token crosses: white space stands alone or leads the next piece.
-PIECE = re.compile(r" ?[^\s\x1c-\x1f]+|\s+(?!\S)|\s+")
-#: Characters that Python and the tokenizer do not both take for white space.
-_UNCERTAIN = re.compile("[\x1c-\x1f\x85᠎]")
+#: White space beyond ASCII; texts with it are not cut into pieces.
+_OTHER_WHITE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+#: Marks that end a word's token; an apostrophe can begin one together with letters.
+_MARKS = np.isin(np.arange(256), list(string.punctuation.replace("'", "").encode()))
+_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 def scaled_frequencies(counts: np.ndarray) -> np.ndarray:
@@ -152,45 +156,105 @@ class TokenFile:
         return ids
 
 
+def piece_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Where pieces begin that no token crosses, as a mask over the bytes of all texts.
+
+    A word takes one space before it along. Other white space before a word is a piece
+    up to its last character, which is another; at a text's end it is one piece. A
+    punctuation mark after a letter begins a piece, so that words are known with and without it.
+    """
+    white, begins = WHITE[data], np.zeros(len(data), bool)
+    begins[1:] = white[1:] != white[:-1]
+    words = np.flatnonzero(begins & ~white)
+    begins[1:] |= _LETTERS[data[:-1]] & _MARKS[data[1:]]
+    begins[text_starts] = True
+    words = words[~np.isin(words, text_starts)]
+    begins[words - 1] = True
+    begins[words[data[words - 1] == ord(" ")]] = False
+    return begins
+
+
 class CachedEncoder:
-    """Encodes texts with a tokenizer, each different piece of text only once."""
+    """Encodes texts with a byte-level tokenizer, each different piece of text only once.
+
+    Pieces are known by their 64-bit hashes.
+    """
 
-    def __init__(self, tokenizer_json: str, end_id: int, most_pieces: int = 300_000):
+    def __init__(self, tokenizer_json: str, end_id: int, most_pieces: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id, self.most_pieces = Tokenizer.from_str(tokenizer_json), end_id, most_pieces
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str | None, int] = {None: 0}  # None is the end of a text
+        """Start anew with the end of a text as the only piece, number 0."""
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.counts = np.array([self.end_id], np.uint32), np.ones(1, np.int64)
-        self.starts = np.zeros(1, np.int64)
 
-    def learn(self, pieces: list[str]) -> None:
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.counts = np.concatenate((self.counts, np.array([len(c) for c in coded], np.int64)))
-        self.starts = np.cumsum(self.counts) - self.counts
-        self.ids = np.concatenate((self.ids, np.array(list(chain.from_iterable(coded)), np.uint32)))
+    def is_whole(self, text: str) -> bool:
+        """Whether the text must be encoded in one piece."""
+        return any(t in text for t in self.added) or not text.isascii() and bool(_OTHER_WHITE.search(text))
+
+    def encode_pieces(self, pieces: list[bytes], alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces one after another, and how many each has.
+
+        All but those marked ``alone`` are encoded together, with line ends between them.
+        """
+        lines = b"\n".join([*compress(pieces, ~alone), b""]).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(ids == self.line_end[0])
+        others = [e.ids for e in self.tokenizer.encode_batch_fast(
+            [p.decode() for p in compress(pieces, alone)], add_special_tokens=False)]
+        counts = np.empty(len(pieces), np.int64)
+        counts[~alone], counts[alone] = np.diff(ends, prepend=-1) - 1, [len(o) for o in others]
+        result = np.empty(counts.sum(), np.uint32)
+        of_words = np.repeat(~alone, counts)
+        result[of_words], result[~of_words] = np.delete(ids, ends), list(chain.from_iterable(others))
+        return result, counts
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, each with the end id, and how many each text has.
 
         The ids are the same as the tokenizer gives for each whole text.
         """
-        if len(self.known) > self.most_pieces:
+        coded = [t.encode() for t in texts]
+        text_ends = np.cumsum([len(c) for c in coded])
+        joined = b"".join(coded)
+        data = np.frombuffer(joined, np.uint8)
+        text_starts = np.append(0, text_ends[:-1])
+        begins = piece_starts(data, text_starts[text_starts < text_ends])
+        whole = np.array([self.is_whole(t) for t in texts], bool)
+        for start, end in zip(text_starts[whole], text_ends[whole]):
+            begins[start + 1 : end] = False
+        starts = np.flatnonzero(begins)
+        distinct, first, which = np.unique(span_hashes(data, starts, _BYTE_VALUES), return_index=True, return_inverse=True)
+        if len(self.hashes) > self.most_pieces:
             self.forget()
-        pieces = [[t] if _UNCERTAIN.search(t) else PIECE.findall(t) for t in texts]
-        if new := list(set().union(*pieces) - self.known.keys()):
-            self.learn(new)
-        for text in pieces:
-            text.append(None)
-        ends = np.cumsum([len(text) for text in pieces])
-        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64, int(ends[-1]))
+        new = ~np.isin(distinct, self.hashes, assume_unique=True)
+        if new.any():
+            begin, end = starts[first[new]], np.append(starts[1:], len(data))[first[new]]
+            alone = WHITE[data[end - 1]] | np.isin(begin, text_starts[whole])
+            ids, counts = self.encode_pieces([joined[a:b] for a, b in zip(begin.tolist(), end.tolist())], alone)
+            hashes = np.append(self.hashes, distinct[new])
+            order = np.argsort(hashes, kind="stable")
+            self.hashes = hashes[order]
+            self.numbers = np.append(self.numbers, len(self.counts) + np.arange(len(counts)))[order]
+            self.ids, self.counts = np.append(self.ids, ids), np.append(self.counts, counts)
+        numbers = self.numbers[np.searchsorted(self.hashes, distinct)][which]
+        text_ends = np.searchsorted(starts, text_ends)
+        numbers = np.insert(numbers, text_ends, 0)
         counts = self.counts[numbers]
-        before = np.concatenate(([0], np.cumsum(counts)))
-        ids = self.ids[np.repeat(self.starts[numbers] - before[:-1], counts) + np.arange(before[-1])]
-        return ids, np.diff(before[ends], prepend=0)
+        before, places = np.append(0, np.cumsum(counts)), np.cumsum(self.counts) - self.counts
+        ids = self.ids[np.repeat(places[numbers] - before[:-1], counts) + np.arange(before[-1])]
+        return ids, np.diff(before[text_ends + np.arange(1, len(texts) + 1)], prepend=0)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str, end_id: int) -> CachedEncoder:
+    """The encoder of this Python process, which keeps its pieces from task to task."""
+    return CachedEncoder(tokenizer_json, end_id)
 
 
 def write_tokens(
@@ -209,7 +273,7 @@ def write_tokens(
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def written(batches: Iterator[pa.RecordBatch]):
-        encoder, number, held = CachedEncoder(tokenizer_json, end_id), 0, []
+        encoder, number, held = shared_encoder(tokenizer_json, end_id), 0, []
         part = TaskContext.get().partitionId()
 
         def end_file():

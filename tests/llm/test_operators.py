@@ -185,14 +185,17 @@ def test_tokens_round_trip(docs, no_docs):
     assert token_files.write_tokens(no_docs, folder + "/none", path).count() == 0
 
 
-@pytest.mark.parametrize("text", ["a  b\n\n c's  ", "\x1c x \x85 y", "  ", "été 12,5!? 　 z"])
+@pytest.mark.parametrize("text", ["a  b\n\n c's  ", "\x1c x \x85 y", "  ", "été 12,5!? 　 z", "", "\n\na\n \n b\t\tc  d\n\n", "it's  <|endoftext|> x", "a \xa0 b\u180ec"])
 def test_pieces_give_the_tokens_of_the_whole_text(text):
     from tokenizers import Tokenizer
 
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         tokenizer = f.read()
-    ids, _ = token_files.CachedEncoder(tokenizer, 2).encode([text])
-    assert ids.tolist() == [*Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids, 2]
+    encoder, want = token_files.CachedEncoder(tokenizer, 2), [*Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids, 2]
+    for _ in range(2):
+        ids, lengths = encoder.encode([text, "", " x\n", text])
+        assert lengths[[0, 1, 3]].tolist() == [len(want), 1, len(want)]
+        assert ids[: len(want)].tolist() == ids[-len(want) :].tolist() == want
 
 
 def test_archives_round_trip(spark):
