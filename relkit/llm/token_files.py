@@ -36,6 +36,8 @@ END_ID = 2
 FILE_IDS = 4 << 20
 BLOCK_IDS = 1 << 20
 LANES = 2048
+#: Files that one task decodes.
+FILES_A_TASK = 8
 #: The frequencies of a table sum to this power of two.
 SCALE_BITS = 20
 _LOW = np.uint64(1 << 31)
@@ -320,7 +322,8 @@ def read_tokens(files: DataFrame, folder: str, id_type: str) -> DataFrame:
                     "id": file.documents["doc_id"], "start": before + ends - lengths, "n_tokens": lengths, "ids_crc32": sums,
                 }).to_batches()
 
-    return placed.repartition("file").mapInArrow(read, f"id {id_type}, start bigint, n_tokens bigint, ids_crc32 bigint")
+    n_tasks = -(-files.count() // FILES_A_TASK) or 1
+    return placed.repartition(n_tasks).mapInArrow(read, f"id {id_type}, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def tokens_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
