@@ -6,9 +6,7 @@ with a checkpoint folder, so a stopped job restarts where it left off.
 * **Exactly-once landing.** ``dropDuplicates`` on the key keeps every landed
   key in the checkpointed state store, so a re-delivered copy is dropped
   whether it arrives in the same batch, a later batch or after a restart.
-  Ride streams can bound that state with a watermark on the ride start when
-  copies are known to arrive within a delay (:func:`drop_ride_copies`); the
-  likes landing can instead run without streaming state, checking each
+  The likes landing can instead run without streaming state, checking each
   micro-batch against the ids already landed (``keep_state=False``).
   Each micro-batch is written to its own ``batch=<id>`` folder in overwrite
   mode, so a batch replayed after a failure replaces its partial output
@@ -28,6 +26,7 @@ For very large key sets use the RocksDB state store provider
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,12 +36,17 @@ from pyspark.sql.streaming import StreamingQuery
 from relkit.functions import day_or_night, rounded_mean
 from relkit.operators.integrity import label_references
 from relkit.sources.schemas import COMMENTS, COURSES, LIKES, TableSpec
-from relkit.sources.store import is_directory, list_subfolders, new_run_dir, path_exists
+from relkit.sources.store import is_directory, list_subfolders, new_run_dir, path_exists, write_table
 from relkit.sources.tables import read_table, table_path, taxi_tables
 from relkit.plans.taxi import ride_facts
 
 
-def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int = 1) -> DataFrame:
+#: Files that a micro-batch takes at most.
+FILES_PER_BATCH = 64
+
+
+def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH
+                ) -> DataFrame:
     """Stream ``<data_dir>/<table>.parquet`` in arrival order with the declared schema.
 
     A folder table streams every file that lands in it; a single-file table
@@ -55,6 +59,16 @@ def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_b
     return reader.option("pathGlobFilter", f"{spec.name}.parquet").parquet(data_dir)
 
 
+def parent_keys(spark: SparkSession, data_dir: str, root: str, columns: Mapping[str, str]
+                ) -> dict[str, tuple[DataFrame, str]]:
+    """For each column, the distinct ids of the table it refers to, written once for all micro-batches."""
+    folder = f"{root}/_parents/{uuid.uuid4().hex}"
+    return {
+        column: (write_table(read_table(spark, data_dir, table).select("id").distinct(), f"{folder}/{table}"), "id")
+        for column, table in columns.items()
+    }
+
+
 def drop_ride_copies(rides: DataFrame) -> DataFrame:
     """Drop re-delivered rides, keeping the first of each id however late a copy comes."""
     return rides.dropDuplicates(["id"])
@@ -201,8 +215,8 @@ def _start_stateless_landing(stream: DataFrame, key: str, label: Callable[[DataF
 # ============================================================ landing jobs
 
 
-def land_likes(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_state: bool = True
-               ) -> DataFrame:
+def land_likes(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_state: bool = True,
+               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Land arriving likes once each into ``<run>/clean``; likes of unknown photos or
     accounts go to ``<run>/quarantine``. Returns the clean likes landed so far.
 
@@ -213,11 +227,8 @@ def land_likes(spark: SparkSession, data_dir: str, out_dir: str | None = None, k
     batches; likes carry no event time, so a watermark cannot bound the state).
     """
     root = out_dir or new_run_dir(spark, "likes_ingest_stream")
-    label = _reference_rules({
-        "photo_id": (read_table(spark, data_dir, "photos"), "id"),
-        "account_id": (read_table(spark, data_dir, "accounts"), "id"),
-    })
-    stream = read_stream(spark, data_dir, LIKES)
+    label = _reference_rules(parent_keys(spark, data_dir, root, {"photo_id": "photos", "account_id": "accounts"}))
+    stream = read_stream(spark, data_dir, LIKES, files_per_batch)
     if keep_state:
         q = _start_landing(stream.dropDuplicates(["id"]), label, LIKES.column_names, root)
     else:
@@ -226,19 +237,16 @@ def land_likes(spark: SparkSession, data_dir: str, out_dir: str | None = None, k
     return batches(spark, f"{root}/clean", LIKES.schema).select(*LIKES.column_names)
 
 
-def land_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def land_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Land arriving rides once each into ``<run>/clean``; rides with a non-positive
     bill or a missing address, car or rider go to ``<run>/quarantine``."""
     root = out_dir or new_run_dir(spark, "courses_ingest_stream")
     label = _reference_rules(
-        {
-            "from_address_id": (read_table(spark, data_dir, "taxi_addresses"), "id"),
-            "car_id": (read_table(spark, data_dir, "cars"), "id"),
-            "client_id": (read_table(spark, data_dir, "riders"), "id"),
-        },
+        parent_keys(spark, data_dir, root, {"from_address_id": "taxi_addresses", "car_id": "cars", "client_id": "riders"}),
         {"bill_positive": F.col("bill") > 0},
     )
-    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES))
+    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES, files_per_batch))
     q = _start_landing(rides, label, COURSES.column_names, root)
     run_until_caught_up(q)
     return batches(spark, f"{root}/clean", COURSES.schema).select(*COURSES.column_names)
@@ -260,7 +268,8 @@ def _start_changelog(agg: DataFrame, root: str) -> StreamingQuery:
     )
 
 
-def engagement_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def engagement_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per-photo like and comment counts kept current while both arrive as streams.
 
     Likes and comments of photos not in ``photos`` (or with NULL photo ids) are
@@ -269,8 +278,8 @@ def engagement_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = out_dir or new_run_dir(spark, "social_engagement_stream")
     photos = read_table(spark, data_dir, "photos").select(F.col("id").alias("photo_id")).distinct()
-    likes = read_stream(spark, data_dir, LIKES).select(F.lit("like").alias("kind"), "id", "photo_id")
-    comments = read_stream(spark, data_dir, COMMENTS).select(F.lit("comment").alias("kind"), "id", "photo_id")
+    likes = read_stream(spark, data_dir, LIKES, files_per_batch).select(F.lit("like").alias("kind"), "id", "photo_id")
+    comments = read_stream(spark, data_dir, COMMENTS, files_per_batch).select(F.lit("comment").alias("kind"), "id", "photo_id")
     events = likes.unionByName(comments).join(photos, "photo_id", "left_semi").dropDuplicates(["kind", "id"])
     counts = events.groupBy("photo_id").agg(
         F.count_if(F.col("kind") == "like").alias("likes_count"),
@@ -291,7 +300,8 @@ def current_engagement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def car_billing_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def car_billing_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per-car distinct ride counts and exact mean bills kept current while rides arrive.
 
     Only cars present in ``cars`` are counted; copies count once across
@@ -299,7 +309,7 @@ def car_billing_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = out_dir or new_run_dir(spark, "taxi_car_billing_stream")
     cars = read_table(spark, data_dir, "cars").select(F.col("id").alias("car_id")).distinct()
-    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES)).join(cars, "car_id", "left_semi")
+    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES, files_per_batch)).join(cars, "car_id", "left_semi")
     per_car = rides.groupBy("car_id").agg(
         F.count(F.lit(1)).alias("rides"),
         F.sum("bill").alias("total"),
@@ -328,13 +338,14 @@ def current_car_billing(spark: SparkSession, root: str) -> DataFrame:
 DETAIL_COLUMNS = ["ride_id", "address", "day_time", "bill", "full_name", "make", "model", "category_name"]
 
 
-def ride_details_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ride_details_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Enrich each arriving ride with address, rider, car and category details and
     append it once to ``<run>/details``; rides with a missing parent go to
     ``<run>/quarantine``. Returns the details appended so far."""
     root = out_dir or new_run_dir(spark, "taxi_ride_details_stream")
     t = taxi_tables(spark, data_dir)
-    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES))
+    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES, files_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -345,7 +356,8 @@ def ride_details_stream(spark: SparkSession, data_dir: str, out_dir: str | None
                 "full_name", "make", "model", "category_name",
             )
             details.write.mode("overwrite").parquet(f"{root}/details/batch={batch_id}")
-            batch.join(facts.select("id"), "id", "left_anti").write.mode("overwrite").parquet(
+            found = spark.read.schema("ride_id bigint").parquet(f"{root}/details/batch={batch_id}")
+            batch.join(found, batch["id"] == found["ride_id"], "left_anti").write.mode("overwrite").parquet(
                 f"{root}/quarantine/batch={batch_id}"
             )
         finally:

@@ -148,3 +148,17 @@ def test_engagement_stream_equals_batch_report(spark, sf0001, tmp_path):
     stream = jobs.engagement_counts(spark, sf0001, str(tmp_path / "eng"))
     batch = social.engagement_job(spark, sf0001).where("likes_count > 0 OR comments_count > 0")
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
+
+
+def test_many_small_files_share_a_micro_batch(spark, tmp_path):
+    # made-up likes, one file each; the last refers to no photo
+    data, likes = tmp_path / "data", "id bigint, photo_id bigint, account_id bigint"
+    _write(spark, str(data / "photos.parquet"), [(1,)], "id bigint")
+    _write(spark, str(data / "accounts.parquet"), [(1,)], "id bigint")
+    for i in range(6):
+        _write(spark, str(data / "likes.parquet"), [(i, 1 if i < 5 else 2, 1)], likes)
+    for size, most in ((64, 1), (2, 3)):
+        out = tmp_path / f"out{size}"
+        landed = jobs.land_likes(spark, str(data), str(out), files_per_batch=size)
+        assert sorted(r.id for r in landed.collect()) == [0, 1, 2, 3, 4]
+        assert len(list((out / "clean").glob("batch=*"))) == most
