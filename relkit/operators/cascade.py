@@ -107,7 +107,7 @@ def cascade_delete(
     ``tables`` holds every table of the graph; ``roots`` maps a table to the
     rows deleted on purpose: either a condition (an unknown condition deletes
     nothing) or a DataFrame whose ``root_key`` column lists the keys to delete.
-    New versions of all tables are written under ``out_dir/<table>`` and
+    New versions of all tables are written under ``out_dir/<table>.parquet`` and
     returned in ``remaining``.
     """
     deleted_keys: dict[tuple[str, str], DataFrame] = {}
@@ -142,7 +142,7 @@ def cascade_delete(
         for pcol in parent_cols:
             keys = marked.where("_doomed").select(F.col(pcol).alias("_key")).where(F.col("_key").isNotNull()).distinct()
             own_keys[(name, pcol)] = write_table(keys, f"{out_dir}/_deleted_keys/{name}/{pcol}")
-        kept = write_table(marked.where(~F.col("_doomed")).drop("_doomed"), f"{out_dir}/{name}")
+        kept = write_table(marked.where(~F.col("_doomed")).drop("_doomed"), f"{out_dir}/{name}.parquet")
         return name, kept, own_keys, (df.count(), kept.count())
 
     if not tables:

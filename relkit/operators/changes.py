@@ -145,7 +145,7 @@ def audited_append(
 
     The new rows are written once to ``run/new_rows`` and their violations to
     ``run/violations``; when clean, ``table`` plus the new rows is written to
-    ``run/<table>``. Returns (the new rows as written, refused). With
+    ``run/<table>.parquet``. Returns (the new rows as written, refused). With
     ``raise_on_violation`` a refusal raises :class:`RuleViolation` instead.
     A refused append leaves the table unchanged.
     """
@@ -157,5 +157,5 @@ def audited_append(
     if refused and raise_on_violation:
         raise RuleViolation(f"new {spec.name} rows break declared rules; see {run}/violations")
     if not refused:
-        write_table(table.unionByName(new_rows), f"{run}/{spec.name}")
+        write_table(table.unionByName(new_rows), f"{run}/{spec.name}.parquet")
     return new_rows, refused

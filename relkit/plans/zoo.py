@@ -253,7 +253,7 @@ def assign_owner_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Give every ownerless animal to the one owner with the given name; returns every animal."""
     run = _run_dir(spark, out_dir, "zoo_assign_owner")
     t = _tables(spark, data_dir)
-    return write_table(assign_owner(t["animals"], t["owners"], owner_name), f"{run}/animals")
+    return write_table(assign_owner(t["animals"], t["owners"], owner_name), f"{run}/animals.parquet")
 
 
 def close_department(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -361,7 +361,7 @@ def script_run(spark: SparkSession, data_dir: str, volunteer_batch: DataFrame, a
     def append(step: str, name: str, new_rows: DataFrame, spec, parents: Mapping[str, DataFrame]) -> None:
         rows, refused = audited_append(t[name], new_rows, spec, parents, f"{run}/{step}", kinds=ZOO_ROW_RULES)
         if not refused:
-            t[name] = spark.read.schema(spec.schema).parquet(f"{run}/{step}/{name}")
+            t[name] = spark.read.schema(spec.schema).parquet(f"{run}/{step}/{name}.parquet")
         steps.append((step, 0 if refused else rows.count(), refused))
 
     append("zoo_add_volunteers", "volunteers", new_volunteers(t["volunteers"], volunteer_batch, batch_order),
@@ -369,7 +369,7 @@ def script_run(spark: SparkSession, data_dir: str, volunteer_batch: DataFrame, a
     append("zoo_add_animals", "animals", new_animals(t["animals"], animal_batch, batch_order),
            ANIMALS, {"owners": t["owners"], "animal_types": t["animal_types"]})
     before = t["animals"]
-    t["animals"] = write_table(assign_owner(before, t["owners"], owner_name), f"{run}/zoo_assign_owner/animals")
+    t["animals"] = write_table(assign_owner(before, t["owners"], owner_name), f"{run}/zoo_assign_owner/animals.parquet")
     owned = F.count_if(F.col("owner_id").isNotNull())
     steps.append(("zoo_assign_owner", t["animals"].agg(owned).first()[0] - before.agg(owned).first()[0], False))
     closed = cascade_delete(

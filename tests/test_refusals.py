@@ -14,7 +14,7 @@ def test_new_cars_without_year_are_refused(spark, sf0001, run_dir):
     rows = taxi.add_cars(spark, sf0001, batch, [F.col("_pos")], run_dir)
     row = rows.first()
     assert (row["year"], row["mileage"]) == (0, 0)
-    assert not path_exists(spark, f"{run_dir}/cars")
+    assert not path_exists(spark, f"{run_dir}/cars.parquet")
     assert spark.read.parquet(f"{run_dir}/violations").count() >= 1
 
 
@@ -23,7 +23,7 @@ def test_new_cars_with_year_and_mileage_are_written(spark, sf0001, run_dir):
                                   "make string, model string, year int, mileage int, condition string, "
                                   "category_id bigint, _pos int")
     taxi.add_cars(spark, sf0001, batch, [F.col("_pos")], run_dir)
-    cars = spark.read.parquet(f"{run_dir}/cars")
+    cars = spark.read.parquet(f"{run_dir}/cars.parquet")
     assert cars.count() == spark.read.parquet(f"{sf0001}/cars.parquet").count() + 1
 
 
@@ -33,7 +33,7 @@ def test_volunteer_with_unknown_department_raises(spark, sf0001, run_dir):
                                   "department_id int, _pos int")
     with pytest.raises(RuleViolation):
         zoo.add_volunteers(spark, sf0001, batch, [F.col("_pos")], run_dir)
-    assert not path_exists(spark, f"{run_dir}/volunteers")
+    assert not path_exists(spark, f"{run_dir}/volunteers.parquet")
 
 
 def test_animal_with_bad_date_raises(spark, sf0001, run_dir):
@@ -41,4 +41,4 @@ def test_animal_with_bad_date_raises(spark, sf0001, run_dir):
                                   "name string, birthdate string, owner_id int, animal_type_id int, _pos int")
     with pytest.raises(RuleViolation):
         zoo.add_animals(spark, sf0001, batch, [F.col("_pos")], run_dir)
-    assert not path_exists(spark, f"{run_dir}/animals")
+    assert not path_exists(spark, f"{run_dir}/animals.parquet")
