@@ -12,7 +12,7 @@ from relkit.functions.text import (
     text_after,
 )
 from relkit.functions.timefmt import day_month_time, day_month_year, day_or_night
-from relkit.functions.numeric import bill_band, rounded_mean
+from relkit.functions.numeric import bill_band, rounded_mean, too_wide
 
 __all__ = [
     "bill_band",
@@ -25,4 +25,5 @@ __all__ = [
     "prefix_summary",
     "rounded_mean",
     "text_after",
+    "too_wide",
 ]

@@ -21,6 +21,11 @@ def rounded_mean(total: Column | str, count: Column | str, scale: int = 2,
     return F.round(F.try_divide(_col(total), _col(count)), scale).cast(dtype)
 
 
+def too_wide(c: Column | str, precision: int, scale: int) -> Column:
+    """True when a number, rounded half away from zero, does not fit ``NUMERIC(precision, scale)``. NULL fits."""
+    return F.coalesce(F.abs(F.round(_col(c), scale)) >= F.lit(10 ** (precision - scale)), F.lit(False))
+
+
 def bill_band(c: Column | str) -> Column:
     """``Low`` up to 20, ``Medium`` up to 30, otherwise ``High`` (unknown bills included)."""
     bill = _col(c)

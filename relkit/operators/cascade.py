@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from relkit.operators.changes import is_true
 from relkit.sources.schemas import TableSpec
 from relkit.sources.store import write_table
+from relkit.sources.tables import table_path
 
 
 @dataclass(frozen=True)
@@ -101,14 +102,15 @@ def cascade_delete(
     out_dir: str,
     root_key: str = "id",
     concurrency: int = 4,
+    folders: Mapping[str, str] | None = None,
 ) -> CascadeResult:
     """Delete rows matching ``roots[table]`` and, transitively, every descendant.
 
     ``tables`` holds every table of the graph; ``roots`` maps a table to the
     rows deleted on purpose: either a condition (an unknown condition deletes
     nothing) or a DataFrame whose ``root_key`` column lists the keys to delete.
-    New versions of all tables are written under ``out_dir/<table>.parquet`` and
-    returned in ``remaining``.
+    New versions of all tables are written under ``out_dir/<table>.parquet``, or under
+    the folder that ``folders`` names for a table, and returned in ``remaining``.
     """
     deleted_keys: dict[tuple[str, str], DataFrame] = {}
     remaining: dict[str, DataFrame] = {}
@@ -142,7 +144,8 @@ def cascade_delete(
         for pcol in parent_cols:
             keys = marked.where("_doomed").select(F.col(pcol).alias("_key")).where(F.col("_key").isNotNull()).distinct()
             own_keys[(name, pcol)] = write_table(keys, f"{out_dir}/_deleted_keys/{name}/{pcol}")
-        kept = write_table(marked.where(~F.col("_doomed")).drop("_doomed"), f"{out_dir}/{name}.parquet")
+        kept = write_table(marked.where(~F.col("_doomed")).drop("_doomed"),
+                           table_path((folders or {}).get(name, out_dir), name))
         return name, kept, own_keys, (df.count(), kept.count())
 
     if not tables:

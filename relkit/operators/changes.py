@@ -18,6 +18,7 @@ from relkit.operators.ids import assign_ids, next_id
 from relkit.operators.integrity import flag_rules, violations
 from relkit.sources.schemas import TableSpec
 from relkit.sources.store import write_table
+from relkit.sources.tables import added_path
 
 ROW_RULES = ("not_null", "check", "length", "foreign_key")
 
@@ -132,8 +133,7 @@ def delete_unreferenced(
     return kept.drop("_referenced"), deleted.drop("_referenced")
 
 
-def audited_append(
-    table: DataFrame,
+def audited_rows(
     new_rows: DataFrame,
     spec: TableSpec,
     parents: Mapping[str, DataFrame],
@@ -141,21 +141,17 @@ def audited_append(
     kinds: Sequence[str] = ROW_RULES,
     raise_on_violation: bool = False,
 ) -> tuple[DataFrame, bool]:
-    """Audit ``new_rows`` and append them to ``table`` only when they break no rule.
+    """Write rows to be added to a table once and audit them; the table itself is not touched.
 
-    The new rows are written once to ``run/new_rows`` and their violations to
-    ``run/violations``; when clean, ``table`` plus the new rows is written to
-    ``run/<table>.parquet``. Returns (the new rows as written, refused). With
-    ``raise_on_violation`` a refusal raises :class:`RuleViolation` instead.
-    A refused append leaves the table unchanged.
+    The rows go to ``run/<table>.added`` and their violations to ``run/violations``.
+    Returns (the new rows as written, refused); the caller adds them only when not
+    refused. With ``raise_on_violation`` a refusal raises :class:`RuleViolation` instead.
     """
-    new_rows = write_table(new_rows, f"{run}/new_rows")
+    new_rows = write_table(new_rows, added_path(run, spec.name))
     found = write_table(violations(flag_rules(new_rows, spec, parents, kinds), spec), f"{run}/violations")
     refused = not found.isEmpty()
     if refused:
         log.warning("append to %s refused: new rows break declared rules; see %s/violations", spec.name, run)
     if refused and raise_on_violation:
         raise RuleViolation(f"new {spec.name} rows break declared rules; see {run}/violations")
-    if not refused:
-        write_table(table.unionByName(new_rows), f"{run}/{spec.name}.parquet")
     return new_rows, refused

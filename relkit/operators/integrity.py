@@ -12,7 +12,8 @@ that break them. Each job is set-based:
   parent key matches, and join only the missing values back.
 
 Kinds of rule: ``not_null``, ``key``, ``unique``, ``check``, ``length``,
-``foreign_key``. A CHECK passes when its predicate is NULL.
+``foreign_key``. A CHECK passes when its predicate is NULL. ``length`` also covers
+numbers that arrive in another type than declared and are too large for it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
+from relkit.functions.numeric import too_wide
 from relkit.functions.text import overlong
 from relkit.sources.schemas import ForeignKey, TableSpec
 
@@ -218,6 +221,10 @@ def flag_rules(
     if "length" in kinds:
         for c, n in spec.lengths:
             parts.append(rule("length", c, overlong(c, n)))
+        for c in spec.columns:
+            declared = c.spark_type
+            if isinstance(declared, DecimalType) and df.schema[c.name].dataType != declared:
+                parts.append(rule("length", c.name, too_wide(c.name, declared.precision, declared.scale)))
     if "key" in kinds and spec.key:
         key = list(spec.key)
         dups = repeated_keys(df.select(*key), key).where(F.col("copies") > 1).select(*key)

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from relkit.functions import concat_skip_null, day_month_year, text_after
 from relkit.operators.cascade import cascade_delete, edges_from_specs
-from relkit.operators.changes import audited_append, with_new_ids
+from relkit.operators.changes import audited_rows, with_new_ids
 from relkit.operators.cleaning import LOAD_REPORT_SCHEMA, load_tables
 from relkit.operators.integrity import flag_rules, summarize_violations, violations
 from relkit.operators.lookups import count_lookup, register_sql_function, register_views, value_lookup
 from relkit.sources.schemas import ANIMALS, VOLUNTEERS, ZOO
 from relkit.sources.store import new_run_dir, write_table, write_tables
+from relkit.sources.tables import table_path
 from relkit.sources.zoo import EDUCATION_DEPARTMENT, zoo_tables
 
 # Answer for an animal that exists but has no (known) owner.
@@ -182,7 +183,9 @@ def new_animals(animals: DataFrame, batch: DataFrame, order) -> DataFrame:
 
 def _append_checked(table: DataFrame, new_rows: DataFrame, spec, parents: Mapping[str, DataFrame], run: str
                     ) -> DataFrame:
-    rows, _ = audited_append(table, new_rows, spec, parents, run, kinds=ZOO_ROW_RULES, raise_on_violation=True)
+    """Zoo tables are derived from shared ones, so the table with its new rows is written whole."""
+    rows, _ = audited_rows(new_rows, spec, parents, run, kinds=ZOO_ROW_RULES, raise_on_violation=True)
+    write_table(table.unionByName(rows), table_path(run, spec.name))
     return rows
 
 
@@ -359,9 +362,9 @@ def script_run(spark: SparkSession, data_dir: str, volunteer_batch: DataFrame, a
     steps = []
 
     def append(step: str, name: str, new_rows: DataFrame, spec, parents: Mapping[str, DataFrame]) -> None:
-        rows, refused = audited_append(t[name], new_rows, spec, parents, f"{run}/{step}", kinds=ZOO_ROW_RULES)
+        rows, refused = audited_rows(new_rows, spec, parents, f"{run}/{step}", kinds=ZOO_ROW_RULES)
         if not refused:
-            t[name] = spark.read.schema(spec.schema).parquet(f"{run}/{step}/{name}.parquet")
+            t[name] = t[name].unionByName(rows)
         steps.append((step, 0 if refused else rows.count(), refused))
 
     append("zoo_add_volunteers", "volunteers", new_volunteers(t["volunteers"], volunteer_batch, batch_order),

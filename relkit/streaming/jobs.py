@@ -28,16 +28,17 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from relkit.functions import day_or_night, rounded_mean
-from relkit.operators.integrity import label_references
-from relkit.sources.schemas import COMMENTS, COURSES, LIKES, TableSpec
+from relkit.operators.integrity import flag_rules, label_references, summarize_violations, violations
+from relkit.sources.schemas import COMMENTS, COURSES, LIKES, SOCIAL, TableSpec
 from relkit.sources.store import is_directory, list_subfolders, new_run_dir, path_exists, write_table
-from relkit.sources.tables import read_table, table_path, taxi_tables
+from relkit.sources.tables import read_table, social_tables, table_parts, taxi_tables
 from relkit.plans.taxi import ride_facts
 
 
@@ -47,16 +48,19 @@ FILES_PER_BATCH = 64
 
 def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH
                 ) -> DataFrame:
-    """Stream ``<data_dir>/<table>.parquet`` in arrival order with the declared schema.
+    """Stream a table of ``data_dir`` in arrival order with the declared schema.
 
     A folder table streams every file that lands in it; a single-file table
     streams that file from its parent folder.
     """
-    path = table_path(data_dir, spec.name)
-    reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
-    if is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{spec.name}.parquet").parquet(data_dir)
+    def part(path: str) -> DataFrame:
+        reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
+        if is_directory(spark, path):
+            return reader.parquet(path)
+        folder, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+
+    return reduce(DataFrame.unionByName, [part(p) for p in table_parts(spark, data_dir, spec.name)])
 
 
 def parent_keys(spark: SparkSession, data_dir: str, root: str, columns: Mapping[str, str]
@@ -376,3 +380,81 @@ def ride_details_stream(spark: SparkSession, data_dir: str, out_dir: str | None
         "ride_id bigint, address string, day_time string, bill decimal(10,2), full_name string, "
         "make string, model string, category_name string",
     ).select(*DETAIL_COLUMNS)
+
+
+# ======================================================= integrity summary
+
+
+BROKEN_SCHEMA = "table_name string, rule_kind string, violating_rows bigint, batch bigint"
+ARRIVED_SCHEMA = "table_name string, id bigint, n bigint, batch bigint"
+
+
+def _key_changes(arrived: DataFrame, before: DataFrame) -> DataFrame:
+    """How many more rows share their id, or have none, now that ``arrived`` (table_name, id, n)
+    has joined ``before``: a first copy makes two rows count, every further one adds one."""
+    def breaking(rows: Column) -> Column:
+        return F.when(F.col("id").isNull() | (rows > 1), rows).otherwise(0)
+
+    earlier = before.select(F.col("table_name").alias("_t"), F.col("id").alias("_id"), F.col("n").alias("_n"))
+    known = arrived.select("table_name", "id").distinct()
+    same = (F.col("_t") == F.col("table_name")) & F.col("_id").eqNullSafe(F.col("id"))
+    earlier = earlier.join(known, same, "left_semi").groupBy("_t", "_id").agg(F.sum("_n").alias("_n"))
+    old = F.coalesce("_n", F.lit(0))
+    return (
+        arrived.join(earlier, same, "left")
+        .groupBy("table_name")
+        .agg(F.sum(breaking(old + F.col("n")) - breaking(old)).alias("violating_rows"))
+        .select("table_name", F.lit("key").alias("rule_kind"), "violating_rows")
+    )
+
+
+def integrity_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Rows breaking each kind of declared rule per social table, kept current while likes
+    and comments arrive.
+
+    The other tables are audited once a run. Each micro-batch is judged by itself, except
+    that its ids are looked up among those of earlier batches, and its changes are added up
+    in ``<run>/summary/batch=<id>``. A replayed batch replaces its own files. References are
+    judged against the parents as they stand when a row arrives.
+    """
+    root = out_dir or new_run_dir(spark, "social_integrity_stream")
+    run = f"{root}/_parents/{uuid.uuid4().hex}"
+    t = social_tables(spark, data_dir)
+    streamed = {"comments": COMMENTS, "likes": LIKES}
+    standing = [violations(flag_rules(t[n], spec, t), spec) for n, spec in SOCIAL.items() if n not in streamed]
+    base = write_table(summarize_violations(spark, reduce(DataFrame.unionByName, standing), list(SOCIAL)), f"{run}/base")
+    parents = {n: write_table(t[n].select("id").distinct(), f"{run}/{n}") for n in ("photos", "accounts")}
+
+    def summary() -> DataFrame:
+        changes = batches(spark, f"{root}/changes", BROKEN_SCHEMA).drop("batch")
+        return base.unionByName(changes).groupBy("table_name", "rule_kind").agg(
+            F.sum("violating_rows").alias("violating_rows"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            arrived = write_table(batch.groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("n")),
+                                  f"{root}/arrived/batch={batch_id}")
+            before = batches(spark, f"{root}/arrived", ARRIVED_SCHEMA).where(F.col("batch") < batch_id)
+            broken = [
+                violations(flag_rules(batch.where(F.col("table_name") == n).select(*spec.column_names), spec, parents,
+                                      kinds=("not_null", "check", "length", "foreign_key")), spec)
+                for n, spec in streamed.items()
+            ]
+            row_rules = summarize_violations(spark, reduce(DataFrame.unionByName, broken), list(streamed))
+            write_table(row_rules.unionByName(_key_changes(arrived, before)), f"{root}/changes/batch={batch_id}")
+        finally:
+            batch.unpersist()
+        write_table(summary(), f"{root}/summary/batch={batch_id}")
+
+    rows = [read_stream(spark, data_dir, spec, files_per_batch).withColumn("table_name", F.lit(n))
+            for n, spec in streamed.items()]
+    query = (
+        rows[0].unionByName(rows[1], allowMissingColumns=True).writeStream.foreachBatch(count)
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(query)
+    return summary()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from relkit.operators.changes import RuleViolation
 from relkit.plans import taxi, zoo
 from relkit.sources.store import path_exists
+from relkit.sources.tables import read_table
 
 
 def test_new_cars_without_year_are_refused(spark, sf0001, run_dir):
@@ -14,7 +15,7 @@ def test_new_cars_without_year_are_refused(spark, sf0001, run_dir):
     rows = taxi.add_cars(spark, sf0001, batch, [F.col("_pos")], run_dir)
     row = rows.first()
     assert (row["year"], row["mileage"]) == (0, 0)
-    assert not path_exists(spark, f"{run_dir}/cars.parquet")
+    assert read_table(spark, run_dir, "cars").count() == read_table(spark, sf0001, "cars").count()
     assert spark.read.parquet(f"{run_dir}/violations").count() >= 1
 
 
@@ -23,7 +24,8 @@ def test_new_cars_with_year_and_mileage_are_written(spark, sf0001, run_dir):
                                   "make string, model string, year int, mileage int, condition string, "
                                   "category_id bigint, _pos int")
     taxi.add_cars(spark, sf0001, batch, [F.col("_pos")], run_dir)
-    cars = spark.read.parquet(f"{run_dir}/cars.parquet")
+    cars = read_table(spark, run_dir, "cars")
+    assert cars.where("make = 'Audi' AND model = 'A4' AND year = 2015 AND mileage = 1000").count() >= 1
     assert cars.count() == spark.read.parquet(f"{sf0001}/cars.parquet").count() + 1
 
 

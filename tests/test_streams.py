@@ -1,9 +1,14 @@
 """Streams land each row once, across batches and restarts."""
 
 from datetime import datetime
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relkit.operators.integrity import flag_rules, summarize_violations, violations
+from relkit.sources.schemas import SOCIAL
+from relkit.sources.tables import social_tables
 from relkit.streaming import jobs
 
 TS = datetime(2024, 1, 1, 12, 0)
@@ -162,3 +167,24 @@ def test_many_small_files_share_a_micro_batch(spark, tmp_path):
         landed = jobs.land_likes(spark, str(data), str(out), files_per_batch=size)
         assert sorted(r.id for r in landed.collect()) == [0, 1, 2, 3, 4]
         assert len(list((out / "clean").glob("batch=*"))) == most
+
+
+def test_running_summary_of_broken_rules_equals_an_audit_of_the_whole(spark, sf0001, run_dir):
+    tables = social_tables(spark, sf0001)
+    for name in set(SOCIAL) - {"likes", "comments"}:
+        tables[name].write.parquet(f"{run_dir}/{name}.parquet")
+    likes, comments = tables["likes"], tables["comments"]
+    # made-up deliveries: copies within a batch, in a later one and after a restart, and a like without id
+    deliveries = [
+        (likes.where("id % 2 = 0"), comments),
+        (likes.where("id % 2 = 1 OR id % 5 = 0"), comments.where("id % 7 = 0")),
+        (likes.where("id % 5 = 0").union(spark.createDataFrame([(None, 1, 1)], likes.schema)), comments.where("id < 0")),
+    ]
+    for new_likes, new_comments in deliveries:
+        new_likes.write.mode("append").parquet(f"{run_dir}/likes.parquet")
+        new_comments.write.mode("append").parquet(f"{run_dir}/comments.parquet")
+        got = jobs.integrity_counts(spark, run_dir, f"{run_dir}/out", files_per_batch=1).collect()
+        stored = social_tables(spark, run_dir)
+        broken = [violations(flag_rules(stored[n], spec, stored), spec) for n, spec in SOCIAL.items()]
+        want = summarize_violations(spark, reduce(DataFrame.unionByName, broken), list(SOCIAL)).collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, want))
