@@ -8,7 +8,8 @@
 ``taxi.car_billing_job`` or ``audits.integrity_audit``. The job's result is
 written as Parquet to ``--out`` (or shown when no folder is given). Jobs that
 change tables also write their new table versions under the session's output
-folder (``relkit.output.dir`` or ``spark.checkpoint.dir``).
+folder (``relkit.output.dir`` or ``spark.checkpoint.dir``). An audit that counts
+broken rules ends with exit status 3, so that a scheduler stops what would follow.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ import sys
 from relkit.plans import audits, cascades, social, taxi, zoo
 from relkit.streaming import jobs as streams
 
+#: Exit status of an audit that found broken rules.
+NO_GO = 3
+
 MODULES = {"social": social, "taxi": taxi, "zoo": zoo, "audits": audits, "cascades": cascades, "streams": streams}
 
 
@@ -63,6 +67,8 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if "violating_rows" in result.columns and not result.where("violating_rows > 0").isEmpty():
+        return NO_GO
     return 0
 
 

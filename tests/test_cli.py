@@ -1,6 +1,6 @@
 """The command-line runner finds the jobs and writes a result."""
 
-from relkit.__main__ import main, runnable_jobs
+from relkit.__main__ import NO_GO, main, runnable_jobs
 
 
 def test_lists_jobs_taking_spark_and_data_dir():
@@ -20,3 +20,7 @@ def test_every_runnable_job_describes_itself():
 
     missing = [name for name, fn in runnable_jobs().items() if not inspect.getdoc(fn)]
     assert missing == []
+
+
+def test_an_audit_with_broken_rules_fails_the_run(sf0001, tmp_path):
+    assert main(["audits.integrity_audit", sf0001, "--out", str(tmp_path / "audit")]) == NO_GO
