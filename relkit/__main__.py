@@ -18,13 +18,14 @@ import argparse
 import inspect
 import sys
 
-from relkit.plans import audits, cascades, social, taxi, zoo
+from relkit.plans import audits, cascades, ranking, rides, social, taxi, zoo
 from relkit.streaming import jobs as streams
 
 #: Exit status of an audit that found broken rules.
 NO_GO = 3
 
-MODULES = {"social": social, "taxi": taxi, "zoo": zoo, "audits": audits, "cascades": cascades, "streams": streams}
+MODULES = {"social": social, "taxi": taxi, "zoo": zoo, "audits": audits, "cascades": cascades, "rides": rides,
+           "ranking": ranking, "streams": streams}
 
 
 def runnable_jobs() -> dict[str, object]:

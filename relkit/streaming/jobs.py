@@ -108,15 +108,17 @@ def _newest_snapshot(spark: SparkSession, root: str) -> int | None:
     return max(done) if done else None
 
 
-def current_rows(spark: SparkSession, root: str, schema: str, key: str) -> DataFrame:
+def current_rows(spark: SparkSession, root: str, schema: str, key: str, only: Column | None = None) -> DataFrame:
     """The current table of a changelog under ``root``: the newest snapshot plus
     only the changes written after it (older batch folders are pruned by the
-    ``batch`` partition filter). ``schema`` lists the key, the values and ``batch``."""
+    ``batch`` partition filter). ``schema`` lists the key, the values and ``batch``.
+    With ``only``, rows for which it does not hold are not read."""
+    only = F.lit(True) if only is None else only
     upto = _newest_snapshot(spark, root)
-    changes = batches(spark, f"{root}/changes", schema)
+    changes = batches(spark, f"{root}/changes", schema).where(only)
     if upto is None:
         return latest_rows(changes, key)
-    snapshot = spark.read.schema(schema).parquet(f"{root}/snapshots/upto={upto}")
+    snapshot = spark.read.schema(schema).parquet(f"{root}/snapshots/upto={upto}").where(only)
     return latest_rows(snapshot.unionByName(changes.where(F.col("batch") > upto)), key)
 
 
