@@ -127,12 +127,17 @@ def sample_texts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     """Up to ``sample_bytes`` of text over all languages, from different texts chosen by their hashes."""
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
-    langs = labelled.agg(F.count_distinct("lang")).first()[0]
+    langs = labelled.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts")).collect()
     if not langs:
         return {}
-    share = max(1, sample_bytes // langs)
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = labelled.select("lang", "key").distinct().withColumn("nth", nth).where(F.col("nth") <= -(-share // USUAL_CHARS))
+    share = max(1, sample_bytes // len(langs))
+    wanted = -(-share // USUAL_CHARS)
+    # Only keys in the lowest part of the hashes' range are ranked, a few times as many as wanted.
+    known = docs.sparkSession.createDataFrame(langs, "lang string, texts bigint")
+    low = F.shiftrightunsigned("key", 11) / F.lit(2.0**53) <= F.lit(4.0 * wanted) / F.col("texts")
+    keys = labelled.select("lang", "key").join(F.broadcast(known), "lang").where(low).select("lang", "key").distinct()
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.shiftrightunsigned("key", 11), "key"))
+    chosen = keys.withColumn("nth", nth).where(F.col("nth") <= wanted)
     spare = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0))
     begin = (F.pmod("key", spare + 1) + 1).cast("int")
     excerpts = labelled.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "key").agg(
