@@ -3,9 +3,11 @@
 Every pair of neighbouring words of every document is joined to the places where
 that pair stands in a known notice. A pair at word ``p`` of the document and at
 word ``q`` of the notice votes for the diagonal ``p - q``, the word where the
-notice would start. Votes are counted per diagonal; a word added to or missing
+notice would start. Votes are gathered per diagonal; a word added to or missing
 from a copy shifts the rest of it to a neighbouring diagonal, so near diagonals
-are merged. What gathers enough of the notice's pairs is a licence span.
+are merged. A span is then verified: what counts is not the number of votes but how
+many different pairs of the notice stand in their places, so that a phrase that is
+written again and again is no licence.
 
 The known notices are a fixed list in this module, so the join broadcasts them
 and no document text is shuffled.
@@ -64,7 +66,7 @@ def _pair_hash(word: Column, following: Column) -> Column:
 
 def notice_pairs(spark: SparkSession) -> DataFrame:
     """The hash of every word pair of every known notice, and a hash that marks the end of each document."""
-    rows = [(None, _END, 0, 1, False, None)]
+    rows = [(None, _END, 0, 1, False, None)]  # offsets are bits of a number: up to 64 pairs
     for number, (text, label) in enumerate(PHRASES + NOTICES):
         words = text.split()
         for offset, pair in enumerate(zip(words, words[1:])):
@@ -91,20 +93,19 @@ def licence_spans(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     votes = (
         placed.join(F.broadcast(notice_pairs(docs.sparkSession)), "pair")
         .groupBy("row", "id", "notice", "n_pairs", "exact", "label", (F.col("position") - F.col("offset")).alias("start"))
-        .agg(F.count(F.lit(1)).alias("votes"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, offset)")).alias("found"))
     )
     along = Window.partitionBy("row", "notice").orderBy("start")
+    found = F.when(F.col("exact"), F.col("found")).otherwise(F.bit_or("found").over(along.rangeBetween(0, SLACK)))
+    needed = F.when(F.col("exact"), 1.0).otherwise(LEAST_COVERAGE)
+    verified = votes.withColumn("coverage", F.bit_count(found) / F.col("n_pairs")).where(F.col("coverage") >= needed)
     apart = F.col("exact") | F.col("label").isNull() | (F.col("start") - F.lag("start").over(along) > SLACK)
-    merged = (
-        votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
+    return (
+        verified.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("apart").over(along))
-        .groupBy("row", "id", "notice", "label", "exact", "span", "n_pairs")
-        .agg(F.min_by("start", F.struct(-F.col("votes"), "start")).alias("start"), F.sum("votes").alias("votes"))
-    )
-    coverage = F.least(F.lit(1.0), F.col("votes") / F.col("n_pairs"))
-    needed = F.when(F.col("exact"), 1.0).otherwise(LEAST_COVERAGE)
-    return merged.withColumn("coverage", coverage).where(F.col("coverage") >= needed).select(
-        "row", "id", "label", "exact", "start", "coverage"
+        .groupBy("row", "id", "notice", "label", "exact", "span")
+        .agg(F.min_by("start", F.struct(-F.col("coverage"), "start")).alias("start"), F.max("coverage").alias("coverage"))
+        .select("row", "id", "label", "exact", "start", "coverage")
     )
 
 

@@ -2,7 +2,8 @@
 
 Pages are written as WARC/1.1 records, each its own gzip member, so that a record
 can be read alone. A page whose content another page already holds becomes a
-``revisit`` record without payload that refers to it.
+``revisit`` record without payload that refers to it. Every record has an id of its
+own; the page's id is a further field, which may be missing or repeat.
 
 The capture index has two levels. Its lines, one for each record, are sorted by the
 URL with its host reversed (``com,example,www)/path``) and stored in compressed
@@ -17,6 +18,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import uuid
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
@@ -50,25 +52,32 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + ")" + (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
 
 
-def record(capture: str, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
-    """One compressed WARC record: a response, or a revisit if it refers to another capture."""
+def record(page: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
+    """One compressed WARC record: a response, or a revisit if it refers to another page."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if refers_to is not None else http + payload
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:capture:{capture}>",
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
         "WARC-Date": CAPTURED_AT,
         "WARC-Target-URI": " ".join((url or "").split()),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(body)),
     }
+    if page is not None:
+        fields["Page-ID"] = page
     if refers_to is not None:
-        fields |= {"WARC-Refers-To": f"<urn:capture:{refers_to}>", "WARC-Profile": _PROFILE}
+        fields |= {"Refers-To-Page-ID": refers_to, "WARC-Profile": _PROFILE}
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n"
     return gzip.compress(head.encode() + body + b"\r\n\r\n", compresslevel=1, mtime=0)
 
 
+def capture_key(page: str | None) -> str:
+    """How the index names a page's captures: an equals sign and the id, or nothing for a page without one."""
+    return "" if page is None else f"={page}"
+
+
 def read_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     """WARC fields, HTTP fields and payload of a compressed record; a response's digest is checked."""
     head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
@@ -84,9 +93,10 @@ def write_archives(pages: DataFrame, folder: str, *, id_col: str = "page_id", ur
     """Write one archive per task under ``folder``; returns the place of every record.
 
     Of pages with equal content of at least ``LEAST_REVISIT_BYTES``, the one with
-    the smallest id is stored in full. A missing page has an empty payload; a
-    missing URL an empty one; rows that repeat that smallest id are all stored in
-    full, and so are rows without an id unless another page holds their content.
+    the smallest id is stored in full. A missing page has an empty payload, a
+    missing URL counts as an empty one. Rows that repeat that smallest id are all
+    stored in full, and so are rows without an id unless a page with one holds their
+    content. Every row has a record, also rows that repeat; other columns are ignored.
     """
     captured = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"),
@@ -94,10 +104,11 @@ def write_archives(pages: DataFrame, folder: str, *, id_col: str = "page_id", ur
     ).withColumn("digest", F.sha2("payload", 256))
     sized = captured.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).select("id", "digest")
     first = sized.groupBy("digest").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = sized.join(first, "digest").where("id > first_id").groupBy(F.col("id").alias("of")).agg(
+    named = F.coalesce(F.col("id").cast("string"), F.col("digest"))  # pages without an id are told apart by content
+    revisits = sized.join(first, "digest").where("id > first_id OR id IS NULL AND first_id IS NOT NULL").groupBy(named.alias("of")).agg(
         F.map_from_entries(F.collect_set(F.struct("digest", F.col("first_id").cast("string")))).alias("first")
     )
-    planned = captured.join(revisits, F.col("id") == F.col("of"), "left").select(
+    planned = captured.join(revisits, named == F.col("of"), "left").select(
         F.col("id").cast("string"), "url", "payload", "digest", F.get(F.map_values(
             F.map_filter("first", lambda digest, _: digest == F.col("digest"))), F.lit(0)).alias("refers_to"),
     )
@@ -106,15 +117,15 @@ def write_archives(pages: DataFrame, folder: str, *, id_col: str = "page_id", ur
         name = out = None
         for batch in batches:
             rows = []
-            for capture, url, payload, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+            for page, url, payload, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
                 if out is None:
                     name, out = new_file(folder, ".warc.gz")
-                data = record(capture, url, payload, digest, refers_to)
-                rows.append((url_key(url), capture, name, out.tell(), len(data)))
+                data = record(page, url, payload, digest, refers_to)
+                rows.append((url_key(url), capture_key(page), name, out.tell(), len(data)))
                 out.write(data)
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) if i != 1 else pa.array(c, pa.string()) for i, c in enumerate(zip(*rows))],
+                    [pa.array(c) for c in zip(*rows)],
                     ["key", "capture", "archive", "start", "length"],
                 )
         if out is not None:
@@ -125,8 +136,7 @@ def write_archives(pages: DataFrame, folder: str, *, id_col: str = "page_id", ur
 
 def write_index(places: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Write the capture index; returns its files with the first key of each."""
-    order = [F.col("key"), F.coalesce("capture", F.lit("")).alias("capture")]
-    lines = places.select(*order, "archive", "start", "length").repartitionByRange("key", "capture")
+    lines = places.select("key", "capture", "archive", "start", "length").repartitionByRange("key", "capture")
 
     def written(batches: Iterator[pa.RecordBatch]):
         directory, block, out = [], [], None
@@ -167,24 +177,26 @@ class IndexFile:
         self.keys = [tuple(key) for key, _, _ in self.directory]
         self.at, self.lines = -1, []
 
-    def find(self, key: str, capture: str) -> list | None:
-        """The index line of a capture, or None."""
-        at = bisect_right(self.keys, (key, capture)) - 1
-        if at < 0:
-            return None
-        if at != self.at:
-            _, start, length = self.directory[at]
-            self.lines = [json.loads(x) for x in zlib.decompress(self.file.read_at(length, start)).split(b"\n")]
-            self.at = at
-        found = bisect_left(self.lines, [key, capture])
-        line = self.lines[found] if found < len(self.lines) else None
-        return line if line and line[:2] == [key, capture] else None
+    def find(self, key: str, capture: str) -> Iterator[list]:
+        """The index lines of all captures with that key, which may go on over several blocks."""
+        wanted = [key, capture]
+        for at in range(max(bisect_left(self.keys, (key, capture)) - 1, 0), len(self.keys)):
+            if self.keys[at] > (key, capture):
+                return
+            if at != self.at:
+                _, start, length = self.directory[at]
+                self.lines = [json.loads(x) for x in zlib.decompress(self.file.read_at(length, start)).split(b"\n")]
+                self.at = at
+            for line in self.lines[bisect_left(self.lines, wanted) :]:
+                if line[:2] != wanted:
+                    return
+                yield line
 
 
 def find_captures(wanted: DataFrame, files: DataFrame, folder: str) -> DataFrame:
-    """Places of the wanted captures (``url``, ``capture``), found through the index; unknown ones are left out.
+    """Places of all captures of the wanted pages (``url``, ``page``), found through the index.
 
-    ``files`` has one row for each index file, which is all that every task gets.
+    Unknown pages are left out, repeated ones are looked up once.     ``files`` has one row for each index file, which is all that every task gets.
     """
     known = sorted(tuple(r) for r in files.collect())
     firsts, names = [k[:2] for k in known], [k[2] for k in known]
@@ -192,11 +204,14 @@ def find_captures(wanted: DataFrame, files: DataFrame, folder: str) -> DataFrame
     def in_file(batches):
         for batch in batches:
             keys = [url_key(u) for u in batch.column(0).to_pylist()]
-            captures = [c or "" for c in batch.column(1).to_pylist()]
+            captures = [capture_key(p) for p in batch.column(1).to_pylist()]
             at = [bisect_right(firsts, pair) - 1 for pair in zip(keys, captures)]
             file = pa.array([names[i] if i >= 0 else None for i in at], pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(captures, pa.string()), file], ["key", "capture", "file"])
 
+    def listed(rows):
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["key", "capture", "archive", "start", "length"])
+
     def places(batches):
         index, name = None, None
         for batch in batches:
@@ -204,19 +219,22 @@ def find_captures(wanted: DataFrame, files: DataFrame, folder: str) -> DataFrame
             for key, capture, file in zip(*(c.to_pylist() for c in batch.columns)):
                 if file != name:
                     index, name = IndexFile(folder, file), file
-                if line := index.find(key, capture):
+                for line in index.find(key, capture):
                     rows.append(line)
+                    if len(rows) == BLOCK_LINES:
+                        yield listed(rows)
+                        rows = []
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["key", "capture", "archive", "start", "length"])
+                yield listed(rows)
 
-    asked = wanted.select("url", F.col("capture").cast("string")).mapInArrow(in_file, "key string, capture string, file string")
+    asked = wanted.select("url", F.col("page").cast("string")).mapInArrow(in_file, "key string, capture string, file string").distinct()
     by_file = asked.where("file IS NOT NULL").repartition("file", F.substring("key", 1, 12))
     return by_file.sortWithinPartitions("file", "key", "capture").mapInArrow(places, _PLACE)
 
 
 def read_captures(places: DataFrame, folder: str) -> DataFrame:
-    """Read the records at ``places``: capture, type, full payload size and digest, the capture referred to, and the payload."""
-    schema = "capture string, record_type string, payload_bytes bigint, payload_digest string, refers_to string, payload binary"
+    """Read the records at ``places``: page, type, full payload size and digest, the page referred to, and the payload."""
+    schema = "page string, record_type string, payload_bytes bigint, payload_digest string, refers_to string, payload binary"
 
     def read(batches):
         file, name = None, None
@@ -226,15 +244,14 @@ def read_captures(places: DataFrame, folder: str) -> DataFrame:
                 if archive != name:
                     file, name = open_file(folder, archive), archive
                 fields, http, payload = read_record(file.read_at(length, start))
-                strip = lambda urn: urn and urn[len("<urn:capture:") : -1]
                 rows.append((
-                    strip(fields["WARC-Record-ID"]), fields["WARC-Type"], int(http["Content-Length"]),
-                    fields["WARC-Payload-Digest"].removeprefix("sha256:"), strip(fields.get("WARC-Refers-To")), payload,
+                    fields.get("Page-ID"), fields["WARC-Type"], int(http["Content-Length"]),
+                    fields["WARC-Payload-Digest"].removeprefix("sha256:"), fields.get("Refers-To-Page-ID"), payload,
                 ))
             if rows:
                 types = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], schema=pa.schema(
-                    list(zip(["capture", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"], types))
+                    list(zip(["page", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"], types))
                 ))
 
     in_order = places.select("archive", "start", "length").repartition("archive", F.floor(F.col("start") / (32 << 20)))
@@ -246,9 +263,9 @@ def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_shared(spark, data_dir, "pages")
     folder = new_run_dir(spark, "warc")
     files = write_index(write_archives(pages, folder), folder)
-    places = find_captures(pages.select("url", F.col("page_id").alias("capture")), files, folder)
+    places = find_captures(pages.select("url", F.col("page_id").alias("page")), files, folder)
     id_type = pages.schema["page_id"].dataType
     return read_captures(places, folder).select(
-        F.col("capture").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("page").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(id_type).alias("refers_to"),
     )

@@ -68,21 +68,38 @@ def test_passages_match_brute_force(spark, docs, no_docs):
 
 def test_licences_match_brute_force(spark, docs, no_docs):
     def brute(text):
-        words, places, labels = plain(text), [], set()
+        words, places, base, labels, score = plain(text), [], set(), set(), 0.0
         for phrase, label in licenses.PHRASES:
             phrase = phrase.split()
             found = [i for i in range(len(words)) if words[i : i + len(phrase)] == phrase]
             places += found
-            labels |= {label} if found else set()
-        return len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(labels))
-
-    got = licenses.licence_report(docs).collect()
-    want = [(r.doc_id, *brute(r.text)) for r in docs.collect()]
-    assert ordered((r.doc_id, r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in got) == ordered(want)
-    notice = licenses.NOTICES[3][0].split()
-    notice.insert(8, "extra")
-    changed = spark.createDataFrame([(1, "Before. " + " ".join(notice))], "doc_id int, text string")
-    assert licenses.licence_report(changed).first().labels == "bsd"
+            if found:
+                base.add(label)
+                score = 1.0
+        for notice, label in licenses.NOTICES:
+            notice = notice.split()
+            pairs = list(zip(notice, notice[1:]))
+            on = {}
+            for p, pair in enumerate(zip(words, words[1:])):
+                for q in (q for q, other in enumerate(pairs) if other == pair):
+                    on.setdefault(p - q, set()).add(q)
+            best = max((len(set().union(*(on.get(d + k, set()) for k in range(licenses.SLACK + 1)))) for d in on), default=0) / len(pairs)
+            if best >= licenses.LEAST_COVERAGE:
+                labels.add(label)
+                score = max(score, best)
+        join = lambda x: ",".join(sorted(x))
+        return len(words), len(places), min(places, default=None), max(places, default=None), join(base), join(base | labels), score
+
+    bsd, isc = (licenses.NOTICES[i][0].split() for i in (3, 4))
+    # Invented documents around real notices: one word more or less, many missing, a phrase repeated, parts far apart.
+    texts = [" ".join([*bsd[:8], "extra", *bsd[8:]]), " ".join(["Before.", *isc[:9], *isc[10:]]), " ".join(bsd[::2]), "the license " * 20,
+             " ".join([*bsd[:12], *["x"] * 30, *bsd[12:]]), " ".join(bsd * 2), " ".join(licenses.NOTICES[8][0].split() + isc)]
+    rows = [(r.doc_id, r.text) for r in docs.collect()] + [(100 + i, t) for i, t in enumerate(texts)]
+    got = licenses.licence_report(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    columns = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+    assert ordered((r.doc_id, *(r[c] for c in columns)) for r in got) == ordered((i, *brute(t)) for i, t in rows)
+    assert {r.doc_id: r.labels for r in got if (r.doc_id or 0) >= 100} == {
+        100: "bsd", 101: "isc", 102: "", 103: "", 104: "", 105: "bsd", 106: "cc-by-sa,isc"}
     assert licenses.licence_report(no_docs).count() == 0
 
 
@@ -198,23 +215,27 @@ def test_pieces_give_the_tokens_of_the_whole_text(text):
         assert ids[: len(want)].tolist() == ids[-len(want) :].tolist() == want
 
 
-def test_archives_round_trip(spark):
-    long_page = "<p>" + "x" * 200
-    rows = [(3, "http://b.example/x?q=1", long_page), (1, "http://a.example/", long_page), (2, None, None), (4, "http://a.example/", "short"), (5, "", "short")]
-    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
-    from relkit.sources.store import new_run_dir
-
-    folder = new_run_dir(spark, "warc_test")
-    files = warc.write_index(warc.write_archives(pages, folder), folder, block_lines=2)
-    wanted = pages.selectExpr("url", "page_id AS capture")
-    got = {r.capture: r for r in warc.read_captures(warc.find_captures(wanted, files, folder), folder).collect()}
-    assert {k: (r.record_type, r.refers_to) for k, r in got.items()} == {
-        "1": ("response", None), "2": ("response", None), "3": ("revisit", "1"), "4": ("response", None), "5": ("response", None)}
-    for page, _, html in rows:
-        data = (html or "").encode()
-        assert (got[str(page)].payload_bytes, got[str(page)].payload_digest) == (len(data), hashlib.sha256(data).hexdigest())
-    unknown = spark.createDataFrame([("http://c.example/", "9")], "url string, capture string")
-    assert warc.find_captures(unknown, files, folder).count() == 0
+def test_every_page_comes_back_from_the_archives(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_LINES", 2)
+    long_page, other = "<p>" + "x" * 200, "é" * 60
+    # Invented pages: missing and repeated ids, one id with two contents, repeated rows, missing texts and URLs.
+    rows = [(3, "http://b.example/x?q=1", long_page), (1, "http://a.example/", long_page), (2, None, None), (4, "http://a.example/", "short"),
+            (5, "", "short"), (None, "http://a.example/", long_page), (None, "http://a.example/", other), (None, None, other),
+            (7, "http://c.example/", "one"), (7, "http://c.example/", "two"), (7, "https://c.example/", "two")]
+    rows += [(8, "http://d.example/", other)] * 5 + [(9, "http://d.example/", "y" * 100)] * 3
+    pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id bigint, url string, html string, key string")
+
+    def expected(rows):
+        for page, _, html in rows:
+            data = (html or "").encode()
+            same = [p for p, _, h in rows if h == html and p is not None]
+            revisit = len(data) >= 100 and bool(same) and page != min(same)
+            yield page, len(data), hashlib.sha256(data).hexdigest(), "revisit" if revisit else "response", min(same) if revisit else None
+
+    pages.write.parquet(f"{tmp_path}/some/pages.parquet")
+    assert ordered(map(tuple, warc.archive_job(spark, f"{tmp_path}/some").collect())) == ordered(expected(rows))
+    pages.limit(0).write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert warc.archive_job(spark, f"{tmp_path}/none").collect() == []
 
 
 def test_main_text_leaves_out_the_rest():
