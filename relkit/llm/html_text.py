@@ -1,17 +1,22 @@
 """The main text of web pages.
 
 The standard library's parser streams a page's tags and text. Text is gathered
-into lines, one for each block element, along with the number of tags that each
-line took. Parts that announce themselves as something else (navigation, forms,
-adverts, reader comments and so on) are left out. What remains is judged by its
-text-to-tag ratio: the ratios are smoothed along the page with a Gaussian, and
-regions that reach the threshold are content and are kept whole. An ``article`` or
-``main`` element is one region; other pages have a region for each container.
+into lines, one for each block element, along with the number of tags that each line
+took. A line's text-to-tag ratio tells prose from menus and link lists: the ratios
+are smoothed along the page with a Gaussian, and regions with at least half of
+their text on lines that reach the threshold are content and are kept whole. Each container is a region, an ``article``
+is a single one.
+
+The page's own hints narrow this down. Elements that are never article text
+(navigation, footers, scripts and so on) are skipped. If an article is among the
+content, the rest of the page is not; the same holds for ``main``. Forms and elements
+with a telling class, such as ``comments``, are skipped too, unless they hold the
+article or all of the page's prose. Inline elements are never skipped for their class.
 """
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -36,37 +41,41 @@ DROPPED = set(
     "audio video menu dialog".split()
 )
 DROPPED_ROLES = set("navigation banner contentinfo complementary search form alert dialog menu menubar".split())
-#: Words in an element's class or id that tell it is not part of the article.
+#: Classes and ids of block elements that are not part of the article.
 DROPPED_NAMES = set(
-    "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner menu nav navbar "
-    "navigation breadcrumb breadcrumbs sidebar footer header masthead cookie cookies consent gdpr notice notices popup "
-    "modal overlay newsletter subscribe subscription signup login comment comments disqus respond replies share sharing "
-    "social related recommended pagination pager toolbar search".split()
+    "ad ads advert adverts advertisement advertising adsense sponsored promo banner menu navbar navigation breadcrumb "
+    "breadcrumbs sidebar footer masthead cookies cookie-banner cookie-notice consent gdpr notice popup modal overlay "
+    "newsletter subscribe login comments comments-area comment-list disqus respond replies share sharing social related "
+    "related-posts recommended pagination pager toolbar search".split()
 )
+COMMENT_NAMES = {"comment", "comments", "reply", "related"}
+#: Characters of prose in skipped forms and named elements that make them the page's content if it has no other.
+LEAST_WRAPPED = 200
+KEPT, DOUBTFUL, NEVER = range(3)
+PAGE, MAIN, ARTICLE = range(3)
 #: An open element that the start of the same kind of element closes.
 CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                   "th": {"td", "th"}, "option": {"option"}}
 
 
 def _names(attributes: dict[str, str | None]) -> set[str]:
-    given = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    return set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", given).lower())) if given != " " else set()
+    return set(f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split())
 
 
 class PageLines(HTMLParser):
-    """Lines of text outside dropped parts: (text, tags, region, whether in the article)."""
+    """Lines of text: (text, tags, whether to skip it, region, whether in the page, its main part or an article)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # tag, dropped, region, in article
+        self.lines: list[tuple[str, int, int, int, int]] = []
+        self.open: list[tuple[str, int, int, int]] = [("", KEPT, 0, PAGE)]  # tag, skipped, region, part
         self.text: list[str] = []
         self.tags = self.regions = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, *self.open[-1][2:]))
+            self.lines.append((text, self.tags, *self.open[-1][1:]))
             self.tags = 0
         self.text = []
 
@@ -80,7 +89,7 @@ class PageLines(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.tags += not self.open[-1][1]
+        self.tags += self.open[-1][1] != NEVER
         if tag in BLOCKS:
             self.end_line()
             if self.open[-1][0] != "p" and any(o[0] == "p" for o in self.open[-4:]):
@@ -95,21 +104,23 @@ class PageLines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        _, dropped, region, article = self.open[-1]
+        _, skipped, region, part = self.open[-1]
         given = dict(attrs)
-        if tag in ("article", "main", "body", "html") or given.get("role") == "main":
-            own = tag in ("article", "main") or given.get("role") == "main"
-            dropped = dropped or (tag == "article" and bool(_names(given) & {"comment", "comments", "related", "reply"}))
+        names, role = _names(given), given.get("role") or ""
+        if tag == "article" and not names & COMMENT_NAMES:
+            skipped, own = skipped if skipped == NEVER else KEPT, ARTICLE
+        elif tag == "main" or role == "main":
+            skipped, own = skipped if skipped == NEVER else KEPT, MAIN
         else:
-            own = False
-            dropped = (
-                dropped or tag in DROPPED or (tag == "header" and not article) or "hidden" in given
-                or (given.get("role") or "") in DROPPED_ROLES or bool(_names(given) & DROPPED_NAMES)
-            )
-        if not article and (own or tag in CONTAINERS):
+            own = PAGE
+            if tag in DROPPED or tag == "article" or role in DROPPED_ROLES or "hidden" in given or (tag == "header" and part != ARTICLE):
+                skipped = max(skipped, DOUBTFUL if tag == "form" else NEVER)
+            elif tag in BLOCKS and tag not in ("body", "html") and names & DROPPED_NAMES:
+                skipped = max(skipped, DOUBTFUL)
+        if part != ARTICLE and (own or tag in CONTAINERS):
             self.regions += 1
             region = self.regions
-        self.open.append((tag, dropped, region, article or own))
+        self.open.append((tag, skipped, region, max(part, own)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # in HTML the slash closes nothing
@@ -120,7 +131,7 @@ class PageLines(HTMLParser):
         self.close_element(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        if self.open[-1][1] != NEVER:
             self.text.append(data)
 
 
@@ -138,13 +149,22 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = [x for x in page.lines if x[3]] or page.lines
+    lines = [line for line in page.lines if line[2] == KEPT]
+    if not lines and sum(len(line[0]) for line in page.lines) >= LEAST_WRAPPED:
+        lines = page.lines
     if not lines:
         return ""
-    ratio = smooth(np.array([len(text) / max(tags, 1) for text, tags, _, _ in lines]))
-    dense = ratio >= ratio.mean() / 2
-    content = {line[2] for line, is_dense in zip(lines, dense) if is_dense}
-    return "\n".join(text for text, _, region, _ in lines if region in content)
+    ratio = smooth(np.array([len(text) / max(tags, 1) for text, tags, _, _, _ in lines]))
+    threshold = ratio.mean() / 2
+    size, dense, part = Counter(), Counter(), {}
+    for (text, _, _, region, its_part), its_ratio in zip(lines, ratio):
+        size[region] += len(text)
+        dense[region] += len(text) * (its_ratio >= threshold)
+        part[region] = its_part
+    content = [r for r in size if 2 * dense[r] >= size[r]] or [max(dense, key=dense.get)]
+    inner = max(part[r] for r in content)
+    content = {r for r in content if part[r] == inner}
+    return "\n".join(text for text, _, _, region, _ in lines if region in content)
 
 
 def extract_text(pages: DataFrame, *, html_col: str = "html", text_col: str = "text") -> DataFrame:

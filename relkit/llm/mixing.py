@@ -11,9 +11,10 @@ Documents meet in small random groups, each of which leaves one document open;
 these meet again in the next round, so that the number of open documents falls by
 a constant factor and no source, however large, is handled in one place.
 
-Very long documents would leave a large remainder at the end. The few that hold
-over a fixed share of their source are settled first, from the longest down, each
-passing its rest to the next; the source's other documents share the last rest.
+The documents of a group meet from the longest down. The longer of two can take up
+most of what the shorter one gives, so it is mostly a short document that stays open,
+and little depends on the last one of a source: it is taken if it holds at least half
+of its words.
 """
 
 from __future__ import annotations
@@ -33,8 +34,6 @@ MIX_SHARE = 1.5
 MAX_COPIES = 2
 #: Documents that meet in one place in a round.
 GROUP = 64
-#: A document that holds more than one part in so many of its source is settled first.
-LONG_PART = 1000
 
 
 def word_count(text: Column) -> Column:
@@ -81,7 +80,7 @@ def _meet(held: Column, new: Column, seed: int) -> Column:
     gets = gets | (up + down == 0)
 
     def settle(settled, taken, other, mass):
-        rest = F.struct(other["id"].alias("id"), other["size"].alias("size"), mass.alias("mass"))
+        rest = F.struct(other["size"].alias("size"), other["id"].alias("id"), mass.alias("mass"))
         return F.struct(rest.alias("open"), F.struct(settled["id"].alias("id"), F.lit(taken).alias("taken")).alias("settled"))
 
     return F.when(
@@ -106,44 +105,11 @@ def _settle_group(members: Column, seed: int, id_type: str) -> Column:
     return F.aggregate(F.slice(members, F.lit(2), F.size(members)), start, step)
 
 
-def _settle_long(units: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Settle each source's longest documents; the masses of the others take up the rest.
-
-    Fewer than ``LONG_PART`` documents of a source can be this long, so they fit one array.
-    """
-    long_ = F.col("size") * LONG_PART > F.col("source_size")
-    longest_first = F.sort_array(F.collect_list(F.struct("size", "id", "mass")), asc=False)
-    settled_type = f"array<struct<id: {units.schema['id'].dataType.simpleString()}, taken: int>>"
-
-    def step(state, new):
-        wanted = new["mass"] + state["rest"]
-        taken = (_chance(seed, new["id"]) * new["size"] < wanted).cast("int")
-        return F.struct(
-            (wanted - taken * new["size"]).alias("rest"),
-            F.concat(state["settled"], F.array(F.struct(new["id"].alias("id"), taken.alias("taken")))).alias("settled"),
-        )
-
-    start = F.struct(F.lit(0.0).alias("rest"), F.array().cast(settled_type).alias("settled"))
-    done = units.where(long_).groupBy("source").agg(F.aggregate(longest_first, start, step).alias("done"))
-    short = units.where(~long_)
-    owed = done.select(F.col("source").alias("to"), F.col("done.rest").alias("owed"))
-    share = short.groupBy("source").agg(F.sum("size").alias("short_size")).join(
-        owed, F.col("source").eqNullSafe(F.col("to"))
-    ).select("to", (F.col("owed") / F.col("short_size")).alias("more"))
-    shifted = F.col("mass") + F.coalesce("more", F.lit(0.0)) * F.col("size")
-    short = short.join(share, F.col("source").eqNullSafe(F.col("to")), "left").select(
-        "source", "id", "size", F.greatest(F.lit(0.0), F.least(F.col("size").cast("double"), shifted)).alias("mass")
-    )
-    return done.select("source", F.inline("done.settled")), short
-
-
 def round_documents(units: DataFrame, seed: int) -> DataFrame:
-    """``taken`` (0 or 1) for every unit, given its ``source``, ``id``, ``size``, wanted ``mass`` and ``source_size``."""
+    """``taken`` (0 or 1) for every unit, given its ``source``, ``id``, ``size`` and wanted ``mass``."""
     folder = new_run_dir(units.sparkSession, "mixing")
     id_type = units.schema["id"].dataType.simpleString()
-    settled, open_ = _settle_long(units, seed)
-    settled = [write_table(settled, f"{folder}/long")]
-    open_, step = write_table(open_, f"{folder}/open"), 0
+    settled, open_, step = [], write_table(units, f"{folder}/open"), 0
     while True:
         counts = open_.groupBy("source").agg(F.count(F.lit(1)).alias("n_open"))
         if (counts.agg(F.max("n_open")).first()[0] or 0) <= 1:
@@ -153,13 +119,13 @@ def round_documents(units: DataFrame, seed: int) -> DataFrame:
         met = (
             open_.join(counts, F.col("source").eqNullSafe(F.col("of")))
             .groupBy("source", F.pmod(F.xxhash64(F.lit(seed + step), "id"), F.col("n_groups")).alias("group"))
-            .agg(F.sort_array(F.collect_list(F.struct("id", "size", "mass"))).alias("members"))
+            .agg(F.sort_array(F.collect_list(F.struct("size", "id", "mass")), asc=False).alias("members"))
             .select("source", _settle_group(F.col("members"), seed + step, id_type).alias("met"))
         )
         met = write_table(met, f"{folder}/{step}")
         settled.append(met.select("source", F.inline("met.settled")))
         open_ = met.select("source", "met.open.*")
-    last = (_chance(seed, "id") * F.col("size") < F.col("mass")).cast("int")
+    last = (F.col("size") <= 2 * F.col("mass")).cast("int")
     everything = open_.select("source", "id", last.alias("taken"))
     for part in settled:
         everything = everything.unionByName(part)
@@ -190,7 +156,7 @@ def plan_mix(
     taken = round_documents(
         wanted.where((F.col("size") > 0) & (F.col("ratio") > F.floor("ratio"))).select(
             "source", F.struct("id", "size").alias("id"), all_size.alias("size"),
-            ((F.col("ratio") - F.floor("ratio")) * all_size).alias("mass"), "source_size",
+            ((F.col("ratio") - F.floor("ratio")) * all_size).alias("mass"),
         ),
         seed,
     ).select(F.col("source").alias("its"), F.col("id.id").alias("taken_id"), F.col("id.size").alias("taken_size"), "taken")

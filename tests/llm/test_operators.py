@@ -161,6 +161,14 @@ def test_mix_meets_its_targets(spark, docs, no_docs):
     rows = [(i, "w " * int(rng.integers(1, 60)), "abcd"[int(rng.integers(4)) if i % 3 else 0]) for i in range(4000)]
     many = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     plan = mixing.plan_mix(many).toPandas()
+    sizes = plan.groupby("source")["size"].sum()
+    level, weight = {}, dict(zip("abcd", (3, 1, 2, 3)))
+    while len(level) < 4:  # fill sources up to twice their size, the least roomy first
+        free, left = [s for s in "abcd" if s not in level], 1.5 * sizes.sum() - sum(level.values())
+        share = {s: left * weight[s] / sum(weight[x] for x in free) for s in free}
+        full = {s: 2.0 * sizes[s] for s in free if share[s] > 2 * sizes[s]}
+        level |= full or share
+    assert np.allclose(plan.groupby("source")["target"].first()[list("abcd")], [level[s] for s in "abcd"])
     for _, of in plan.groupby("source"):
         assert abs((of["size"] * of["copies"]).sum() / of["target"].iloc[0] - 1) < 0.01
     assert plan["copies"].between(0, 2).all() and abs(plan.groupby("source")["target"].first().sum() / plan["size"].sum() - 1.5) < 1e-9
@@ -244,9 +252,34 @@ def test_main_text_leaves_out_the_rest():
     </b>line<p>Second.<form><input>Name</form><div class="ad">Buy</div></article><section class="comments"><p>Nice!</section>
     <footer>End</footer></body></html>"""
     assert html_text.main_text(page) == "Head&line\nFirst bold line\nSecond."
+    prose = "A long enough sentence of plain prose, so that it is dense. " * 3
+    links = "".join(f"<li><a href='/{i}'>Link {i}</a></li>" for i in range(12))
+    # Invented pages, each with the text that a reader would mark.
+    marked = {
+        f"<div class='page has-sidebar'><article><p>{prose}</article></div>": [prose],
+        f"<form id='all'><div class='search'><article><p>{prose}<ul><li>a<li>b</ul></article></div></form>": [prose, "a", "b"],
+        f"<body><p>{prose} See <span class='related'>this</span> word.</p></body>": [f"{prose} See this word."],
+        f"<body><ul>{links}</ul><div><h2>Head</h2><p>{prose}<p>{prose}</div><div><ul>{links}</ul></div></body>": ["Head", prose, prose],
+        f"<main><div><ul>{links}</ul></div><div><p>{prose}<p>Short.</div></main><div><p>{prose}</div>": [prose, "Short."],
+        f"<form><div><p>{prose}<p>{prose}</div></form>": [prose, prose],
+        "<form>Name <input></form>": [],
+        f"<article><p>{prose}</article><article class='comment'><p>{prose}</article><div class='comments'><p>{prose}</div>": [prose],
+    }
+    for page, blocks in marked.items():
+        assert html_text.main_text(page) == "\n".join(" ".join(b.split()) for b in blocks), page
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_page_table_keeps_every_row(spark, tmp_path):
+    rows = [(1, "u", "<p>One &amp; two"), (1, "u", "<p>One &amp; two"), (None, None, None), (2, "v", ""), (3, "w", "<p>" + "été " * 50_000)]
+    pages = spark.createDataFrame([(*r, "old") for r in rows], "page_id bigint, url string, html string, text string")
+    assert html_text.extract_text(pages).columns == ["page_id", "url", "text"]
+    pages.write.parquet(f"{tmp_path}/some/pages.parquet")
+    want = [(i, u, t, len(t)) for i, u, t in [(1, "u", "One & two")] * 2 + [(None, None, ""), (2, "v", ""), (3, "w", " ".join(["été"] * 50_000))]]
+    assert ordered(map(tuple, html_text.page_text_job(spark, f"{tmp_path}/some").collect())) == ordered(want)
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_scores_use_exact_word_counts(docs, no_docs, monkeypatch):
     for common in (4_000_000, 16):
         monkeypatch.setattr(language_model, "MOST_COMMON_WORDS", common)
