@@ -1,21 +1,17 @@
 """Finding and removing benchmark passages in training documents.
 
 The benchmark's texts become phrases: every run of ``window`` consecutive words,
-or the whole text if it is shorter. They are written in blocks to the shared
-folder. Each task cuts its documents into shards of bounded size, builds a
-full-text index per shard (`relkit.llm.fm_index`) and searches all phrases in it,
-block by block. Documents are never shuffled, and a task holds one shard and one
-block of phrases at a time, however large either table is.
-
-Only stretches of words that phrases use, as long as the shortest phrase, are
-indexed: no occurrence can reach beyond one.
+or the whole text if it is shorter. They are written to the shared folder in blocks
+that are ready for use. Each task cuts its documents into shards of bounded size,
+builds one full-text index over all words of a shard (`relkit.llm.fm_index`) and
+searches all phrases in it, block by block. Documents are never shuffled, and a task
+holds one shard and one block of phrases at a time, however large either table is.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,69 +28,76 @@ from relkit.sources.tables import read_shared
 WINDOW = 10
 SHARD_WORDS = 500_000
 BLOCK_BYTES = 4 << 20
-OTHER = 1
+#: Symbols of a shard's index: its end, and the gap after each text. Words follow.
+END, GAP, FIRST_WORD = range(3)
 
 REPORT = (
     "n_words bigint, n_hit bigint, items array<string>, spans array<struct<start: int, end: int>>"
 )
 
 
+BLOCK = "vocabulary array<binary>, lengths binary, phrases binary, owners array<array<string>>"
+
+
 class PhraseBlock:
-    """Phrases of some benchmark texts as rows of word numbers; 0 ends a text, 1 is any other word."""
+    """Phrases of some benchmark texts, as rows of numbers of the words in ``vocabulary``, and the items that have each."""
+
+    def __init__(self, vocabulary: list[bytes], lengths: np.ndarray, phrases: np.ndarray, owners: list[list[str | None]]):
+        self.vocabulary, self.lengths, self.phrases, self.owners = vocabulary, lengths, phrases, owners
 
-    def __init__(self, items: Iterable[tuple[str | None, bytes | None]], window: int):
-        self.vocabulary: dict[bytes, int] = {}
+    @classmethod
+    def of(cls, items: Iterable[tuple[str | None, bytes | None]], window: int) -> PhraseBlock:
+        vocabulary: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set] = {}
         for item, text in items:
-            codes = [self.vocabulary.setdefault(w, len(self.vocabulary) + 2) for w in plain_words(text)]
+            codes = [vocabulary.setdefault(w, len(vocabulary)) for w in plain_words(text)]
             for i in range(max(1, len(codes) - window + 1) if codes else 0):
                 owners.setdefault(tuple(codes[i : i + window]), set()).add(item)
-        self.owners = list(owners.values())
-        self.lengths = np.array([len(p) for p in owners], np.int64)
-        self.phrases = np.zeros((len(owners), window), np.int64)
-        for row, phrase in zip(self.phrases, owners):
+        phrases = np.zeros((len(owners), window), np.int64)
+        for row, phrase in zip(phrases, owners):
             row[window - len(phrase) :] = phrase
+        return cls(list(vocabulary), np.array([len(p) for p in owners], np.int64), phrases, [list(o) for o in owners.values()])
+
+    def in_shard(self, numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The phrases whose words all stand in a shard: which, their symbols there, and their lengths."""
+        code = np.array([numbers.get(w, -1) for w in self.vocabulary], np.int64)
+        used = np.arange(self.phrases.shape[1]) >= self.phrases.shape[1] - self.lengths[:, None]
+        symbols = np.where(used, code[self.phrases], 0)
+        which = np.flatnonzero((symbols >= 0).all(axis=1))
+        return which, symbols[which], self.lengths[which]
 
 
 def phrase_blocks(folder: str, window: int) -> Iterator[PhraseBlock]:
-    """The written benchmark, one file and so one block at a time."""
+    """The written phrases, one file and so one block at a time."""
     system, path = locate(folder)
     for part in pads.dataset(path, filesystem=system, format="parquet").get_fragments():
-        rows = part.to_table()
-        if rows.num_rows:
-            yield PhraseBlock(zip(rows["item"].to_pylist(), rows["text"].to_pylist()), window)
+        for row in part.to_table().to_pylist():
+            lengths, phrases = (np.frombuffer(row[c], np.int64) for c in ("lengths", "phrases"))
+            yield PhraseBlock(row["vocabulary"], lengths, phrases.reshape(-1, window), row["owners"])
 
 
 def scan_shard(texts: list[bytes | None], blocks: Iterable[PhraseBlock]) -> list[tuple[int, int, list, list]]:
     """Words, hit words, item names and merged word spans [start, end) of each text."""
     words = [plain_words(t) for t in texts]
     starts = np.concatenate(([0], np.cumsum([len(w) + 1 for w in words])))  # a gap after each text
+    numbers: dict[bytes, int] = {}
+    number = numbers.setdefault
+    codes = np.full(starts[-1] + 1, GAP, np.int64)
+    codes[-1] = END
+    for start, text in zip(starts.tolist(), words):
+        codes[start : start + len(text)] = [number(w, len(numbers) + FIRST_WORD) for w in text]
+    index = FmIndex(codes, len(numbers) + FIRST_WORD)
     change = np.zeros(starts[-1] + 1, np.int32)
     found: dict[int, set] = {}
     for block in blocks:
-        if not block.owners:
-            continue
-        codes = np.empty(starts[-1], np.int64)
-        codes[starts[1:] - 1] = OTHER
-        number = block.vocabulary.get
-        for start, text in zip(starts.tolist(), words):
-            codes[start : start + len(text)] = list(map(number, text, repeat(OTHER)))
-        edge = np.diff(np.concatenate(([False], codes > OTHER)).astype(np.int8), append=0)
-        begin, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-        long_enough = end - begin >= block.lengths.min()
-        if not long_enough.any():
+        which, symbols, lengths = block.in_shard(numbers)
+        if not len(which):
             continue
-        depth = np.zeros(len(codes) + 1, np.int8)
-        np.add.at(depth, begin[long_enough], 1)
-        np.add.at(depth, end[long_enough] + 1, -1)  # with the other word that ends the stretch
-        places = np.flatnonzero(np.cumsum(depth[:-1]))
-        index = FmIndex(np.append(codes[places], 0), len(block.vocabulary) + 2)
-        phrase, at = index.occurrences(block.phrases, block.lengths)
-        at = places[at]
+        phrase, at = index.occurrences(symbols, lengths)
         np.add.at(change, at, 1)
-        np.add.at(change, at + block.lengths[phrase], -1)
+        np.add.at(change, at + lengths[phrase], -1)
         text = np.searchsorted(starts, at, "right") - 1
-        for pair in np.unique(text * len(block.owners) + phrase).tolist():
+        for pair in np.unique(text * len(block.owners) + which[phrase]).tolist():
             found.setdefault(pair // len(block.owners), set()).update(block.owners[pair % len(block.owners)])
     hit = np.cumsum(change) > 0
     out = []
@@ -119,14 +122,25 @@ def cut_spans(text: bytes, spans: list[list[int]]) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
-def _written_phrases(items: DataFrame, item_col: str, item_text_col: str) -> str:
-    """Write the benchmark's texts in blocks to the shared folder; returns the folder."""
+def _written_phrases(items: DataFrame, item_col: str, item_text_col: str, window: int) -> str:
+    """Write the benchmark's phrases in blocks to the shared folder; returns the folder."""
     texts = items.select(
         F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("binary").alias("text")
     )
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     folder = new_run_dir(items.sparkSession, "benchmark_phrases")
-    write_table(texts.repartition(size // BLOCK_BYTES + 1), folder)
+
+    def built(batches):
+        rows = [pair for batch in batches for pair in zip(*(c.to_pylist() for c in batch.columns))]
+        if rows:
+            block = PhraseBlock.of(rows, window)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block.vocabulary], pa.list_(pa.binary())), pa.array([block.lengths.tobytes()]),
+                 pa.array([block.phrases.tobytes()]), pa.array([block.owners], pa.list_(pa.list_(pa.string())))],
+                ["vocabulary", "lengths", "phrases", "owners"],
+            )
+
+    write_table(texts.repartition(size // BLOCK_BYTES + 1).mapInArrow(built, BLOCK), folder)
     return folder
 
 
@@ -161,7 +175,7 @@ def find_passages(
     either table are ignored.
     """
     texts = docs.select(F.col(id_col), F.col(text_col).cast("binary").alias("_text"))
-    scan = _scanner(_written_phrases(items, item_col, item_text_col), 1, window, shard_words)
+    scan = _scanner(_written_phrases(items, item_col, item_text_col, window), 1, window, shard_words)
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def report(batches):
@@ -189,7 +203,7 @@ def remove_passages(
     Every row stays, also one whose text becomes empty; a missing text stays missing.
     """
     column = docs.columns.index(text_col)
-    scan = _scanner(_written_phrases(items, item_col, item_text_col), column, window, shard_words)
+    scan = _scanner(_written_phrases(items, item_col, item_text_col, window), column, window, shard_words)
 
     def clean(batches):
         for shard, found in scan(batches):

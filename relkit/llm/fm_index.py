@@ -16,21 +16,24 @@ SAMPLE_EVERY = 8
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes of ``text`` in sorted order, by prefix doubling."""
-    n = len(text)
-    rank = np.unique(text, return_inverse=True)[1].astype(np.int64)
-    step = 1
-    while True:
-        later = np.zeros(n, np.int64)
-        later[: n - step] = rank[step:] + 1
-        key = rank * (n + 1) + later
-        order = np.argsort(key)
-        ordered = key[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.concatenate(([0], np.cumsum(ordered[1:] != ordered[:-1])))
-        if rank[order[-1]] == n - 1:
-            return order
-        step = min(2 * step, n)
+    """Start positions of all suffixes of ``text`` in sorted order, by prefix doubling.
+
+    Each step compares twice as many symbols, among suffixes that are still alike only.
+    """
+    order = np.argsort(text, kind="stable")
+    alike, rank, step = np.arange(len(text)), np.zeros(len(text), np.int64), 0
+    key = text[order]
+    while len(alike):
+        begins = np.concatenate(([True], key[1:] != key[:-1]))
+        rank[order[alike]] = np.maximum.accumulate(np.where(begins, alike, 0))
+        alone = begins & np.append(begins[1:], True)
+        alike, step = alike[~alone], max(1, 2 * step)
+        suffix = order[alike]
+        later = np.where(suffix + step < len(text), rank[np.minimum(suffix + step, len(text) - 1)] + 1, 0)
+        key = rank[suffix] * (len(text) + 1) + later
+        by_key = np.argsort(key)
+        key, order[alike] = key[by_key], suffix[by_key]
+    return order
 
 
 class WaveletMatrix:

@@ -76,26 +76,30 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
 class PhraseCounter:
     """Counts the phrases that texts need in each language."""
 
-    def __init__(self, samples: dict[str, bytes]):
-        self.langs = sorted(samples)
+    def __init__(self, langs: list[str], symbol: np.ndarray, start: np.ndarray, table: np.ndarray):
+        self.langs, self.symbol, self.start, self.table = langs, symbol, start, table
+
+    @classmethod
+    def learned(cls, samples: dict[str, bytes]) -> PhraseCounter:
+        """Build the automata of all languages and join them in one table."""
         seen = sorted(set(b"".join(samples.values())))
-        self.symbol = np.zeros(256, np.int32)  # symbol 0: in no sample
-        self.symbol[seen] = np.arange(1, len(seen) + 1)
+        symbol = np.zeros(256, np.int32)  # symbol 0: in no sample
+        symbol[seen] = np.arange(1, len(seen) + 1)
         width = len(seen) + 1
-        tables, self.start, base = [], [], 0
-        for lang in self.langs:
+        tables, start, base = [np.zeros((0, width), np.int32)], [], 0
+        for lang in sorted(samples):
             steps = suffix_automaton(samples[lang])
             at = [(s, c, t) for s, row in enumerate(steps) for c, t in row.items()]
             state, byte, target = np.array(at, np.int64).reshape(-1, 3).T
             # An entry is the next state's row, doubled, plus 1 where a phrase begins.
             table = np.full((len(steps), width), base * width * 2 + 1, np.int64)
-            from_start = state == 0
-            table[:, self.symbol[byte[from_start]]] = ((base + target[from_start]) * width * 2) + 1
-            table[state[~from_start], self.symbol[byte[~from_start]]] = (base + target[~from_start]) * width * 2
+            first = state == 0
+            table[:, symbol[byte[first]]] = ((base + target[first]) * width * 2) + 1
+            table[state[~first], symbol[byte[~first]]] = (base + target[~first]) * width * 2
             tables.append(table.astype(np.int32))
-            self.start.append(base * width)
+            start.append(base * width)
             base += len(steps)
-        self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
+        return cls(sorted(samples), symbol, np.array(start, np.int32), np.concatenate(tables).ravel())
 
     def count(self, texts: list[bytes]) -> np.ndarray:
         """Phrases of every text (rows) in every language (columns)."""
@@ -108,7 +112,7 @@ class PhraseCounter:
         length = np.minimum(sizes[text] - nth * PIECE_BYTES, PIECE_BYTES)
         order = np.argsort(-length, kind="stable")
         text, begin, length = text[order], begin[order], length[order]
-        state = np.repeat(np.array(self.start, np.int32)[:, None], len(text), axis=1)
+        state = np.repeat(self.start[:, None], len(text), axis=1)
         phrases = np.zeros(state.shape, np.int32)
         going_on = np.searchsorted(-length, -np.arange(PIECE_BYTES), side="left")  # pieces longer than each place
         for place, n in enumerate(going_on.tolist()):
@@ -159,15 +163,16 @@ def predict_languages(docs: DataFrame, training: Column, *, lang_col: str = "lan
     texts are learned from once and predicted alike; very long texts are read whole. New
     columns get longer names where ``docs`` has theirs.
     """
-    counter = PhraseCounter(sample_texts(docs.where(training), lang_col, text_col, sample_bytes))
-    shared = docs.sparkSession.sparkContext.broadcast(counter)
+    counter = PhraseCounter.learned(sample_texts(docs.where(training), lang_col, text_col, sample_bytes))
+    shared = docs.sparkSession.sparkContext.broadcast((counter.langs, counter.symbol, counter.start, counter.table))
+    del counter
     at = docs.columns.index(text_col)
     names = []
     for wanted in ("lang_pred", "score"):
         names.append(fresh_name([*docs.columns, *names], wanted))
 
     def predicted(batches):
-        counter = shared.value
+        counter = PhraseCounter(*shared.value)
         for batch in cut_batches(batches, at, 4_000_000):
             texts = [letters_only(t) for t in batch.column(at).to_pylist()]
             langs, scores = [None] * len(texts), np.zeros(len(texts))

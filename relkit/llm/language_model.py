@@ -8,7 +8,9 @@ its own into the segment's part of the filter. A count is read back by probing t
 levels until one is missing; a false positive can only raise it.
 
 The parts are broadcast. Their total size is bounded; past the bound, more keys make
-false positives more frequent, not the filter larger. Exact word counts, which the
+false positives more frequent, not the filter larger. How often a probe for a missing
+key succeeds follows from the share of bits that are set, and is given with the
+scores. Exact word counts, which the
 plain word score needs, are broadcast for the commonest words of each segment; the
 others are joined.
 """
@@ -33,8 +35,6 @@ ENTRY_BITS = 8
 MOST_FILTER_BYTES = 64 << 20
 #: Words whose exact counts are broadcast, at most.
 MOST_COMMON_WORDS = 4_000_000
-#: Word pairs seen less often say nothing about the next word.
-LEAST_PAIRS = 2
 #: Weight of the word pair's estimate against that of the word alone.
 PAIR_WEIGHT = 0.2
 SEGMENT_BYTES = 32 << 20
@@ -126,6 +126,11 @@ class CountFilter:
         return level_counts()[np.minimum(levels, 127)]
 
 
+def filter_error(bits: np.ndarray) -> float:
+    """How often a probe for a key at a level that it does not have succeeds."""
+    return float(((np.bitwise_count(bits.view("<u8")) / 64) ** PROBES).mean())
+
+
 def count_tokens(docs: DataFrame, n_segments: int) -> DataFrame:
     """Packed counts of words and word pairs: for each chunk of text, ``segment``, ``kind``, ``keys`` and ``counts``."""
     shift = 64 - (n_segments - 1).bit_length()
@@ -136,11 +141,14 @@ def count_tokens(docs: DataFrame, n_segments: int) -> DataFrame:
             for kind, keys in ((_WORDS, tokens), (_PAIRS, pair_hashes(tokens))):
                 keys, counts = np.unique(keys, return_counts=True)
                 cuts = np.searchsorted(keys, np.arange(1, n_segments, dtype=np.uint64) << np.uint64(shift))
+                begins, ends = np.append(0, cuts), np.append(cuts, len(keys))
+                used = np.flatnonzero(ends > begins)
+                pieces = [slice(a, b) for a, b in zip(begins[used].tolist(), ends[used].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.arange(n_segments)), pa.array(np.full(n_segments, kind)),
-                        pa.array([k.tobytes() for k in np.split(keys, cuts)], pa.binary()),
-                        pa.array([c.astype("<u4").tobytes() for c in np.split(counts, cuts)], pa.binary()),
+                        pa.array(used), pa.array(np.full(len(used), kind)),
+                        pa.array([keys[p].tobytes() for p in pieces], pa.binary()),
+                        pa.array([counts[p].astype("<u4").tobytes() for p in pieces], pa.binary()),
                     ],
                     ["segment", "kind", "keys", "counts"],
                 )
@@ -166,8 +174,7 @@ def merge_segments(counts: DataFrame, n_segments: int) -> DataFrame:
     def merged(rows):
         words, n = _summed(rows, _WORDS)
         pairs, n_pairs = _summed(rows, _PAIRS)
-        kept = n_pairs >= LEAST_PAIRS
-        part = filter_part(np.concatenate((words, pairs[kept])), np.concatenate((n, n_pairs[kept])), most_bytes)
+        part = filter_part(np.concatenate((words, pairs)), np.concatenate((n, n_pairs)), most_bytes)
         common = np.ones(len(n), bool)
         if len(n) > most_common:
             common[np.argpartition(-n, most_common)[most_common:]] = False
@@ -183,11 +190,18 @@ def merge_segments(counts: DataFrame, n_segments: int) -> DataFrame:
     )
 
 
-def _joined(model: DataFrame, column: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """A packed column of all segments as one array, and the bytes of each; zeros for an empty model."""
-    parts = [r[0] for r in model.orderBy("segment").select(column).collect()]
-    joined = np.frombuffer(b"".join(parts), kind)
-    return (joined, np.array([len(p) for p in parts])) if len(joined) else (np.zeros(8, kind), np.array([8]))
+def _filter_parts(model: DataFrame, n_segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """The filter's parts as one array, and the bytes of each; a segment without keys has an empty one."""
+    found = dict(model.select("segment", "filter").collect())
+    parts = [found.get(i, bytes(8)) for i in range(n_segments)]
+    return np.frombuffer(b"".join(parts), np.uint8), np.array([len(p) for p in parts])
+
+
+def _exact_counts(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The common words' hashes in order and their counts; one word that never occurs for an empty model."""
+    rows = model.orderBy("segment").select("words", "n").collect()
+    words, n = (np.frombuffer(b"".join(r[i] for r in rows), kind) for i, kind in enumerate((np.uint64, np.int64)))
+    return (words, n) if len(words) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
 
 
 def score_documents(docs: DataFrame, training: Column, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -195,8 +209,8 @@ def score_documents(docs: DataFrame, training: Column, *, id_col: str = "doc_id"
 
     Returns ``id_col``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen
     in training), ``train_tokens``, ``base_score`` (log10 probability with exact
-    word counts and add-one smoothing) and ``score`` (the filter's model of word
-    pairs). Missing texts are empty; repeated rows count and are scored each; with
+    word counts and add-one smoothing), ``score`` (the filter's model of word pairs)
+    and ``filter_error`` (how often the filter takes a missing key for one seen once). Missing texts are empty; repeated rows count and are scored each; with
     nothing to learn from, every token is equally unlikely.
     """
     spark = docs.sparkSession
@@ -211,8 +225,9 @@ def score_documents(docs: DataFrame, training: Column, *, id_col: str = "doc_id"
         F.coalesce(F.sum(F.octet_length("rare_words")), F.lit(0)),
     ).first()
     # Bounded by MOST_FILTER_BYTES and MOST_COMMON_WORDS.
-    bits, sizes = _joined(model, "filter", np.uint8)
-    words, exact = (_joined(model, column, kind)[0] for column, kind in (("words", np.uint64), ("n", np.int64)))
+    bits, sizes = _filter_parts(model, n_segments)
+    words, exact = _exact_counts(model)
+    error = filter_error(bits)
     shared = spark.sparkContext.broadcast((bits, sizes, words, exact))
     del bits, words, exact
     all_weight = float(n_tokens + n_distinct + 1)
@@ -259,7 +274,7 @@ def score_documents(docs: DataFrame, training: Column, *, id_col: str = "doc_id"
         result = _with_rare_words(result, model)
     return result.select(
         F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(n_tokens).cast("bigint").alias("train_tokens"),
-        "base_score", "score",
+        "base_score", "score", F.lit(error).alias("filter_error"),
     )
 
 

@@ -16,10 +16,11 @@ import io
 import os
 import re
 import string
+import sys
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, compress
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -253,10 +254,16 @@ class CachedEncoder:
         return ids, np.diff(before[text_ends + np.arange(1, len(texts) + 1)], prepend=0)
 
 
-@lru_cache(maxsize=1)
 def shared_encoder(tokenizer_json: str, end_id: int) -> CachedEncoder:
-    """The encoder of this Python process, which keeps its pieces from task to task."""
-    return CachedEncoder(tokenizer_json, end_id)
+    """The encoder of this Python process, which keeps its pieces from task to task.
+
+    It is held by a module made on the spot: functions shipped with a job are new in every task.
+    """
+    held = vars(sys.modules.setdefault("relkit_task_values", ModuleType("relkit_task_values")))
+    wanted = (tokenizer_json, end_id)
+    if held.get("encoder_of") != wanted:
+        held["encoder"], held["encoder_of"] = CachedEncoder(tokenizer_json, end_id), wanted
+    return held["encoder"]
 
 
 def write_tokens(

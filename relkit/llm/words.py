@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,6 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 #: Whether each byte is ASCII white space.
 WHITE = np.isin(np.arange(256), list(string.whitespace.encode()))
 
-HASH_BASE = 0x9E3779B97F4A7C13
 #: Text is hashed in pieces of about this size (as a power of two).
 PIECE_BITS = 17
 
@@ -87,24 +85,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of ``HASH_BASE`` and of its inverse, modulo 2 ** 64."""
-    bases = (HASH_BASE, pow(HASH_BASE, -1, 1 << 64))
-    return tuple(np.multiply.accumulate(np.append(np.uint64(1), np.full((1 << bits) - 1, b, np.uint64))) for b in bases)
-
-
 def span_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
     """64-bit hashes of the spans of bytes that begin at ``starts`` and end where the next one begins.
 
-    A span's bytes are the digits of a number to the base ``HASH_BASE``. ``values``
-    says what each byte counts; bytes that count 0 do not matter at a span's end.
+    ``values`` says what each byte counts; every place in a span multiplies it by an odd
+    number of its own, so no pattern of letters gives two spans one hash. Bytes that
+    count 0 do not matter at a span's end.
     """
     hashes = np.empty(len(starts), np.uint64)
     cuts = np.flatnonzero(np.diff(starts >> PIECE_BITS, prepend=-1, append=-1))
     for a, b in zip(cuts, cuts[1:]):
         piece = data[starts[a] : starts[b] if b < len(starts) else None]
-        up, down = _powers(max(PIECE_BITS + 1, len(piece).bit_length()))
         at = starts[a:b] - starts[a]
-        hashes[a:b] = np.add.reduceat(values[piece] * up[: len(piece)], at) * down[at]
+        sizes = np.diff(at, append=len(piece))
+        factors = mixed(np.arange(1, sizes.max() + 1, dtype=np.uint64)) | np.uint64(1)
+        place = np.arange(len(piece)) - np.repeat(at, sizes)
+        hashes[a:b] = np.add.reduceat(values[piece] * factors[place], at)
     return mixed(hashes)

@@ -26,7 +26,7 @@ def test_phrases_are_longest_matches(monkeypatch):
     samples = {lang: bytes(rng.choice(list(letters), 400).astype(np.uint8)) for lang, letters in
                (("a", b"abc "), ("b", b"abcd"), ("c", b"x"))}
     texts = [bytes(rng.choice(list(b"abcdexy "), int(n)).astype(np.uint8)) for n in rng.integers(1, 300, 60)]
-    got = language_id.PhraseCounter(samples).count(texts)
+    got = language_id.PhraseCounter.learned(samples).count(texts)
     assert got.tolist() == [[longest_match_phrases(t, samples[lang]) for lang in "abc"] for t in texts]
 
 

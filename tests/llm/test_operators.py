@@ -210,6 +210,33 @@ def test_tokens_round_trip(docs, no_docs):
     assert token_files.write_tokens(no_docs, folder + "/none", path).count() == 0
 
 
+def mirrored_words():
+    """Two different words that hashes built on powers of one number cannot tell apart."""
+    signs = [i.bit_count() % 2 for i in range(4096)]
+    return tuple("".join("ab"[s ^ flip] for s in signs) for flip in (0, 1))
+
+
+def test_mirrored_words_keep_their_own_tokens_and_counts(spark):
+    from tokenizers import Tokenizer
+
+    one, other = mirrored_words()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    ids, lengths = token_files.CachedEncoder(tokenizer, 2).encode([one, other])
+    want = [[*Tokenizer.from_str(tokenizer).encode(t, add_special_tokens=False).ids, 2] for t in (one, other)]
+    assert ids.tolist() == sum(want, []) and lengths.tolist() == [len(w) for w in want]
+    docs = spark.createDataFrame([(0, f"{one} x"), (1, one), (2, other)], "doc_id int, text string")
+    got = language_model.score_documents(docs, docs.doc_id == 0).collect()
+    assert {r.doc_id: r.n_known for r in got} == {0: 3, 1: 2, 2: 1}
+
+
+def test_word_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame([(0, "alpha beta gamma delta"), (1, "beta gamma"), (2, "beta delta")], "doc_id int, text string")
+    got = {r.doc_id: r for r in language_model.score_documents(docs, docs.doc_id == 0).collect()}
+    assert got[1].base_score == got[2].base_score and got[1].score > got[2].score + 0.1
+    assert 0 <= got[0].filter_error < 0.05
+
+
 @pytest.mark.parametrize("text", ["a  b\n\n c's  ", "\x1c x \x85 y", "  ", "été 12,5!? 　 z", "", "\n\na\n \n b\t\tc  d\n\n", "it's  <|endoftext|> x", "a \xa0 b\u180ec"])
 def test_pieces_give_the_tokens_of_the_whole_text(text):
     from tokenizers import Tokenizer
