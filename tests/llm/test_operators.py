@@ -231,7 +231,7 @@ def test_mirrored_words_keep_their_own_tokens_and_counts(spark):
 
 
 def test_word_pairs_seen_once_count(spark):
-    docs = spark.createDataFrame([(0, "alpha beta gamma delta"), (1, "beta gamma"), (2, "beta delta")], "doc_id int, text string")
+    docs = spark.createDataFrame([(0, "alpha beta gamma delta"), (1, "beta gamma"), (2, "beta alpha")], "doc_id int, text string")
     got = {r.doc_id: r for r in language_model.score_documents(docs, docs.doc_id == 0).collect()}
     assert got[1].base_score == got[2].base_score and got[1].score > got[2].score + 0.1
     assert 0 <= got[0].filter_error < 0.05
