@@ -45,8 +45,7 @@ SCORE_BYTES = 2 << 20
 _WORDS, _PAIRS = 0, 1
 
 
-#: What each byte counts in a word's hash; white space counts nothing.
-BYTE_VALUES = np.where(WHITE, np.uint64(0), mixed(np.arange(1, 257, dtype=np.uint64)))
+#: Stands for the end of a text among the hashes of its words.
 END = mixed(np.array([257], np.uint64))[0]
 
 
@@ -54,8 +53,10 @@ def token_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens of the texts, an end after each text, and where each text starts."""
     texts = [t or b"" for t in texts]
     data = np.frombuffer(b" ".join([b"", *texts, b""]).lower(), np.uint8)
-    starts = np.flatnonzero(WHITE[data[:-1]] & ~WHITE[data[1:]]) + 1
-    words = span_hashes(data, starts, BYTE_VALUES)
+    white = WHITE[data]
+    edges = np.flatnonzero(white[:-1] != white[1:]) + 1  # where words begin and end, in turn
+    starts = edges[::2]
+    words = span_hashes(data, starts, edges[1::2])
     ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
     return np.insert(words, ends, END), np.append(0, ends[:-1]) + np.arange(len(texts))
 

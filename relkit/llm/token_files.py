@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relkit.llm.shared_files import new_file, open_file
-from relkit.llm.words import WHITE, cut_batches, mixed, span_hashes
+from relkit.llm.words import WHITE, cut_batches, span_hashes
 from relkit.sources.store import new_run_dir, write_table
 from relkit.sources.tables import read_shared
 
@@ -49,7 +49,6 @@ _OTHER_WHITE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\
 _LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 #: Marks that end a word's token; an apostrophe can begin one together with letters.
 _MARKS = np.isin(np.arange(256), list(string.punctuation.replace("'", "").encode()))
-_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 def scaled_frequencies(counts: np.ndarray) -> np.ndarray:
@@ -232,7 +231,8 @@ class CachedEncoder:
         for start, end in zip(text_starts[whole], text_ends[whole]):
             begins[start + 1 : end] = False
         starts = np.flatnonzero(begins)
-        distinct, first, which = np.unique(span_hashes(data, starts, _BYTE_VALUES), return_index=True, return_inverse=True)
+        ends = np.append(starts[1:], len(data))[: len(starts)]
+        distinct, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.hashes) > self.most_pieces:
             self.forget()
         new = ~np.isin(distinct, self.hashes, assume_unique=True)

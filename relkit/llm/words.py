@@ -21,9 +21,6 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 #: Whether each byte is ASCII white space.
 WHITE = np.isin(np.arange(256), list(string.whitespace.encode()))
 
-#: Text is hashed in pieces of about this size (as a power of two).
-PIECE_BITS = 17
-
 
 def _plain_table() -> bytes:
     """Byte translation: A-Z to lower case, every byte outside a plain word to a space."""
@@ -85,20 +82,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the spans of bytes that begin at ``starts`` and end where the next one begins.
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the spans of bytes from ``starts`` to ``ends``.
 
-    ``values`` says what each byte counts; every place in a span multiplies it by an odd
-    number of its own, so no pattern of letters gives two spans one hash. Bytes that
-    count 0 do not matter at a span's end.
+    A span is taken in eight bytes at a time and mixed in between, so no pattern of
+    letters gives two spans one hash.
     """
-    hashes = np.empty(len(starts), np.uint64)
-    cuts = np.flatnonzero(np.diff(starts >> PIECE_BITS, prepend=-1, append=-1))
-    for a, b in zip(cuts, cuts[1:]):
-        piece = data[starts[a] : starts[b] if b < len(starts) else None]
-        at = starts[a:b] - starts[a]
-        sizes = np.diff(at, append=len(piece))
-        factors = mixed(np.arange(1, sizes.max() + 1, dtype=np.uint64)) | np.uint64(1)
-        place = np.arange(len(piece)) - np.repeat(at, sizes)
-        hashes[a:b] = np.add.reduceat(values[piece] * factors[place], at)
-    return mixed(hashes)
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from every place on
+    kept = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
+    sizes, at = ends - starts, 0
+    hashes, going_on = mixed(sizes.astype(np.uint64)), np.arange(len(starts))
+    while len(going_on):
+        left = sizes[going_on] - at
+        some = eight[starts[going_on] + at] & kept[np.clip(left, 0, 8)]
+        hashes[going_on] = mixed(hashes[going_on] * np.uint64(0x9E3779B97F4A7C15) + some)
+        at, going_on = at + 8, going_on[left > 8]
+    return hashes
