@@ -180,7 +180,8 @@ def mix_sources(
     ).where("copies > 0")
     size = fresh_name(docs.columns, "size")
     mine = docs.withColumn(size, word_count(F.col(text_col))).alias("mine")
-    plan = plan.select("id", "source", "size", "copies").alias("plan")
+    # Written so that the plan's size is known: a small one is broadcast, and no text is shuffled.
+    plan = write_table(plan.select("id", "source", "size", "copies"), new_run_dir(docs.sparkSession, "mixing_plan")).alias("plan")
     same = (
         F.col(f"mine.{id_col}").eqNullSafe(F.col("plan.id")) & F.col(f"mine.{source_col}").eqNullSafe(F.col("plan.source"))
         & (F.col(f"mine.{size}") == F.col("plan.size"))

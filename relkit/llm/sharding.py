@@ -71,11 +71,13 @@ def write_shards(
         return rows.take(order).set_column(at, rows.schema.field(at), [np.arange(rows.num_rows)])
 
     shuffled_rows = scattered.groupBy(shard, bucket).applyInArrow(shuffled, scattered.schema)
-    written = write_table(shuffled_rows, out_dir or new_run_dir(docs.sparkSession, "shards"))
+    folder = new_run_dir(docs.sparkSession, "shards")
+    written = write_table(shuffled_rows, out_dir or f"{folder}/rows")
     counts = written.groupBy(shard, bucket).agg(F.count(F.lit(1)).alias("n_rows"))
     earlier = Window.partitionBy(shard).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select(shard, bucket, F.coalesce(F.sum("n_rows").over(earlier), F.lit(0)).alias(slot))
-    return written.join(before, [shard, bucket]).select(
+    # One row for each bucket, written so that its size is known before the join is planned.
+    return written.join(write_table(before, f"{folder}/before"), [shard, bucket]).select(
         *docs.columns, shard, (F.col(slot) + F.col(place)).alias(slot)
     )
 

@@ -192,15 +192,15 @@ def keep_one_of_each_group(
     Rows that repeat an id are told apart, so exactly one row of each group stays.
     """
     row = fresh_name(docs.columns, "row")
-    numbered = write_table(
-        docs.withColumn(row, F.monotonically_increasing_id()), new_run_dir(docs.sparkSession, "numbered")
-    )
+    folder = new_run_dir(docs.sparkSession, "near_copies")
+    numbered = write_table(docs.withColumn(row, F.monotonically_increasing_id()), f"{folder}/numbered")
     groups = group_near_copies(numbered, id_col=row, text_col=text_col, shingle_words=shingle_words, max_bits=max_bits)
     ids = numbered.select(F.col(row).alias("id"), F.col(id_col).alias("given"))
     kept = groups.join(ids, "id").groupBy("component_id").agg(
         F.min_by("id", F.struct(F.col("given").isNull(), "given", "id")).alias(row)
     )
-    return numbered.join(kept, row, "left_semi").drop(row)
+    # Written so that the size of the rows' numbers is known: few enough are broadcast, and no text is shuffled.
+    return numbered.join(write_table(kept.select(row), f"{folder}/kept"), row, "left_semi").drop(row)
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
