@@ -3,9 +3,9 @@
 The standard library's parser streams a page's tags and text. Text is gathered
 into lines, one for each block element, along with the number of tags that each line
 took. A line's text-to-tag ratio tells prose from menus and link lists: the ratios
-are smoothed along the page with a Gaussian, and regions with at least half of
-their text on lines that reach the threshold are content and are kept whole. Each container is a region, an ``article``
-is a single one.
+are smoothed along the page with a Gaussian, and regions with at least half of their
+text on lines that reach the threshold are content and are kept whole. Each container
+is a region, an ``article`` is a single one.
 
 The page's own hints narrow this down. Elements that are never article text
 (navigation, footers, scripts and so on) are skipped. If an article is among the
