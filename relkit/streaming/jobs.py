@@ -3,25 +3,25 @@
 Every job reads a table's files as a stream with the declared schema and runs
 with a checkpoint folder, so a stopped job restarts where it left off.
 
-* **Exactly-once landing.** ``dropDuplicates`` on the key keeps every landed
-  key in the checkpointed state store, so a re-delivered copy is dropped
-  whether it arrives in the same batch, a later batch or after a restart.
-  The likes landing can instead run without streaming state, checking each
-  micro-batch against the ids already landed (``keep_state=False``).
-  Each micro-batch is written to its own ``batch=<id>`` folder in overwrite
-  mode, so a batch replayed after a failure replaces its partial output
-  instead of adding to it.
-* **Running counts.** Aggregations run in update mode; each micro-batch
-  writes only the keys whose counts changed, so a batch costs work in
-  proportion to what changed, not to the size of the table. The current table
+* **Copies.** A re-delivered row is dropped whether it arrives in the same
+  batch, a later batch or after a restart: each micro-batch is checked against
+  the ids that earlier ones stored, so executors hold no state between batches.
+  With ``keep_state=True`` the ids live in Spark's state store instead, which
+  suits short intervals but keeps every id in the executors' care for ever.
+  A run folder stays with the way it was begun with.
+* **Exactly-once landing.** Each micro-batch is written to its own
+  ``batch=<id>`` folder in overwrite mode, so a batch replayed after a failure
+  replaces its partial output instead of adding to it.
+* **Running counts.** Each micro-batch writes only the keys whose counts
+  changed. The current table
   is the latest row per key; after each run it is written as a snapshot, and
   readers combine the newest snapshot with the changes written after it
   (:func:`current_rows`), so reading never rescans the whole history.
 * **Quarantine.** Rows that break a rule are written, with the broken rules,
   next to the clean rows of the same batch.
 
-For very large key sets use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``), which keeps state on disk.
+With state and very large key sets, use the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``), which keeps it on disk.
 """
 
 from __future__ import annotations
@@ -73,11 +73,6 @@ def parent_keys(spark: SparkSession, data_dir: str, root: str, columns: Mapping[
     }
 
 
-def drop_ride_copies(rides: DataFrame) -> DataFrame:
-    """Drop re-delivered rides, keeping the first of each id however late a copy comes."""
-    return rides.dropDuplicates(["id"])
-
-
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure."""
     query.awaitTermination()
@@ -153,50 +148,53 @@ def _reference_rules(references: Mapping[str, tuple[DataFrame, str]], checks: Ma
     return lambda batch: label_references(batch, references, checks)
 
 
-def _start_landing(deduped: DataFrame, label: Callable[[DataFrame], DataFrame],
-                   columns: list[str], root: str) -> StreamingQuery:
+def _within_ids_of(batch: DataFrame, column: str) -> Column:
+    """Holds for rows whose ``column`` may equal an ``id`` of the batch.
 
-    def clean(batch: DataFrame) -> DataFrame:
-        return batch.where(F.size("_rules") == 0).select(*columns)
+    Ids mostly arrive in ascending order, so that Parquet skips most of what earlier batches stored.
+    """
+    low, high = batch.agg(F.min("id"), F.max("id")).first()
+    return F.col(column).isNull() | F.col(column).between(F.lit(low), F.lit(high))
 
-    def quarantine(batch: DataFrame) -> DataFrame:
-        return batch.where(F.size("_rules") > 0).select(*columns, F.col("_rules").alias("rules"))
 
-    writer = _per_batch_writer({"clean": clean, "quarantine": quarantine}, root)
+def _first_deliveries(batch: DataFrame, batch_id: int, stored: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """One row for each key of the batch that no earlier batch stored.
+
+    ``stored`` names, per folder, the column that holds each key column there. Only
+    folders of earlier batches are read, so a replayed batch never sees its own output.
+    """
+    fresh = batch.dropDuplicates(list(next(iter(stored.values()))))
+    for folder, columns in stored.items():
+        types = {name: batch.schema[key].dataType.simpleString() for key, name in columns.items()}
+        seen = batches(batch.sparkSession, folder, ", ".join(f"{n} {t}" for n, t in types.items()) + ", batch bigint")
+        seen = seen.where((F.col("batch") < batch_id) & _within_ids_of(batch, columns["id"]))
+        seen = seen.select(*[F.col(name).alias(f"_{key}") for key, name in columns.items()])
+        fresh = fresh.join(seen, reduce(Column.__and__, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in columns]), "left_anti")
+    return fresh
+
+
+def _start_once_each(stream: DataFrame, write: Callable[[DataFrame, int], None], stored: Mapping[str, Mapping[str, str]],
+                     root: str, keep_state: bool) -> StreamingQuery:
+    """Hand each row of ``stream`` to ``write`` once; later copies of its keys are dropped."""
+    def check_and_write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write(_first_deliveries(batch, batch_id, stored), batch_id)
+        finally:
+            batch.unpersist()
+
+    if keep_state:
+        stream = stream.dropDuplicates(list(next(iter(stored.values()))))
     return (
-        deduped.writeStream.foreachBatch(lambda b, i: writer(label(b), i))
+        stream.writeStream.foreachBatch(write if keep_state else check_and_write)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
 
 
-def _landed_keys(spark: SparkSession, root: str, key: str, before_batch: int) -> DataFrame:
-    """Keys already written by earlier micro-batches, clean or quarantined.
-
-    The batch folders are a partition column, so the filter on earlier batches
-    prunes whole folders and a replayed batch never sees its own output.
-    """
-    parts = []
-    for name in ("clean", "quarantine"):
-        path = f"{root}/{name}"
-        if path_exists(spark, path):
-            landed = spark.read.schema(f"{key} bigint, batch bigint").parquet(path)
-            parts.append(landed.where(F.col("batch") < before_batch).select(key))
-    if not parts:
-        return spark.createDataFrame([], f"{key} bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _start_stateless_landing(stream: DataFrame, key: str, label: Callable[[DataFrame], DataFrame],
-                             columns: list[str], root: str) -> StreamingQuery:
-    """Landing without streaming state: each micro-batch is deduplicated in batch mode
-    (partial aggregation collapses a hot copy group before the shuffle) and then
-    anti-joined with the keys earlier batches landed."""
-    spark = stream.sparkSession
+def _start_landing(stream: DataFrame, label: Callable[[DataFrame], DataFrame], columns: list[str], root: str,
+                   keep_state: bool) -> StreamingQuery:
 
     def clean(batch: DataFrame) -> DataFrame:
         return batch.where(F.size("_rules") == 0).select(*columns)
@@ -205,45 +203,27 @@ def _start_stateless_landing(stream: DataFrame, key: str, label: Callable[[DataF
         return batch.where(F.size("_rules") > 0).select(*columns, F.col("_rules").alias("rules"))
 
     writer = _per_batch_writer({"clean": clean, "quarantine": quarantine}, root)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates([key]).join(_landed_keys(spark, root, key, batch_id), key, "left_anti")
-        writer(label(fresh), batch_id)
-
-    return (
-        stream.writeStream.foreachBatch(land)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    stored = {f"{root}/clean": {"id": "id"}, f"{root}/quarantine": {"id": "id"}}
+    return _start_once_each(stream, lambda b, i: writer(label(b), i), stored, root, keep_state)
 
 
 # ============================================================ landing jobs
 
 
-def land_likes(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_state: bool = True,
+def land_likes(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_state: bool = False,
                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Land arriving likes once each into ``<run>/clean``; likes of unknown photos or
     accounts go to ``<run>/quarantine``. Returns the clean likes landed so far.
-
-    With ``keep_state`` (the default) landed ids live in the streaming state
-    store. Without it, no streaming state is kept: each micro-batch is checked
-    against the ids already landed on storage, which bounds memory at the cost
-    of reading the landed ids once per batch (suited to infrequent, large
-    batches; likes carry no event time, so a watermark cannot bound the state).
     """
     root = out_dir or new_run_dir(spark, "likes_ingest_stream")
     label = _reference_rules(parent_keys(spark, data_dir, root, {"photo_id": "photos", "account_id": "accounts"}))
     stream = read_stream(spark, data_dir, LIKES, files_per_batch)
-    if keep_state:
-        q = _start_landing(stream.dropDuplicates(["id"]), label, LIKES.column_names, root)
-    else:
-        q = _start_stateless_landing(stream, "id", label, LIKES.column_names, root)
+    q = _start_landing(stream, label, LIKES.column_names, root, keep_state)
     run_until_caught_up(q)
     return batches(spark, f"{root}/clean", LIKES.schema).select(*LIKES.column_names)
 
 
-def land_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def land_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_state: bool = False,
                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Land arriving rides once each into ``<run>/clean``; rides with a non-positive
     bill or a missing address, car or rider go to ``<run>/quarantine``."""
@@ -252,8 +232,8 @@ def land_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         parent_keys(spark, data_dir, root, {"from_address_id": "taxi_addresses", "car_id": "cars", "client_id": "riders"}),
         {"bill_positive": F.col("bill") > 0},
     )
-    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES, files_per_batch))
-    q = _start_landing(rides, label, COURSES.column_names, root)
+    rides = read_stream(spark, data_dir, COURSES, files_per_batch)
+    q = _start_landing(rides, label, COURSES.column_names, root, keep_state)
     run_until_caught_up(q)
     return batches(spark, f"{root}/clean", COURSES.schema).select(*COURSES.column_names)
 
@@ -261,12 +241,26 @@ def land_rides(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 # ======================================================== running counts
 
 
-def _start_changelog(agg: DataFrame, root: str) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
-
+def _start_counts(events: DataFrame, keys: list[str], count: Callable[[DataFrame], DataFrame], key: str, schema: str,
+                  root: str, keep_state: bool) -> StreamingQuery:
+    """Keep the sums that ``count`` takes per ``key`` over the distinct events in a changelog under ``root``."""
+    def write(sums: DataFrame, batch_id: int) -> None:
+        sums.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+
+    def add(fresh: DataFrame, batch_id: int) -> None:
+        spark = fresh.sparkSession
+        fresh = write_table(fresh, f"{root}/seen/batch={batch_id}")
+        before = current_rows(spark, root, schema, key, F.col("batch") < batch_id).drop("batch")
+        names = [c for c in before.columns if c != key]
+        old = before.select(key, *[F.col(c).alias(f"old_{c}") for c in names])
+        sums = [(F.coalesce(c, F.lit(0)) + F.coalesce(f"old_{c}", F.lit(0))).cast(before.schema[c].dataType).alias(c)
+                for c in names]
+        write(count(fresh).join(old, key, "left").select(key, *sums), batch_id)
+
+    if not keep_state:
+        return _start_once_each(events, add, {f"{root}/seen": {k: k for k in keys}}, root, keep_state)
     return (
-        agg.writeStream.outputMode("update")
+        count(events.dropDuplicates(keys)).writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
@@ -274,7 +268,7 @@ def _start_changelog(agg: DataFrame, root: str) -> StreamingQuery:
     )
 
 
-def engagement_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def engagement_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_state: bool = False,
                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per-photo like and comment counts kept current while both arrive as streams.
 
@@ -286,12 +280,15 @@ def engagement_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     photos = read_table(spark, data_dir, "photos").select(F.col("id").alias("photo_id")).distinct()
     likes = read_stream(spark, data_dir, LIKES, files_per_batch).select(F.lit("like").alias("kind"), "id", "photo_id")
     comments = read_stream(spark, data_dir, COMMENTS, files_per_batch).select(F.lit("comment").alias("kind"), "id", "photo_id")
-    events = likes.unionByName(comments).join(photos, "photo_id", "left_semi").dropDuplicates(["kind", "id"])
-    counts = events.groupBy("photo_id").agg(
-        F.count_if(F.col("kind") == "like").alias("likes_count"),
-        F.count_if(F.col("kind") == "comment").alias("comments_count"),
-    )
-    run_until_caught_up(_start_changelog(counts, root))
+    events = likes.unionByName(comments).join(photos, "photo_id", "left_semi")
+
+    def per_photo(events: DataFrame) -> DataFrame:
+        return events.groupBy("photo_id").agg(
+            F.count_if(F.col("kind") == "like").alias("likes_count"),
+            F.count_if(F.col("kind") == "comment").alias("comments_count"),
+        )
+
+    run_until_caught_up(_start_counts(events, ["kind", "id"], per_photo, "photo_id", ENGAGEMENT_SCHEMA, root, keep_state))
     compact(spark, root, ENGAGEMENT_SCHEMA, "photo_id")
     return current_engagement(spark, root)
 
@@ -306,7 +303,7 @@ def current_engagement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def car_billing_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def car_billing_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_state: bool = False,
                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per-car distinct ride counts and exact mean bills kept current while rides arrive.
 
@@ -315,13 +312,16 @@ def car_billing_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = out_dir or new_run_dir(spark, "taxi_car_billing_stream")
     cars = read_table(spark, data_dir, "cars").select(F.col("id").alias("car_id")).distinct()
-    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES, files_per_batch)).join(cars, "car_id", "left_semi")
-    per_car = rides.groupBy("car_id").agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.sum("bill").alias("total"),
-        F.count("bill").alias("billed"),
-    )
-    run_until_caught_up(_start_changelog(per_car, root))
+    rides = read_stream(spark, data_dir, COURSES, files_per_batch).select("id", "car_id", "bill")
+
+    def per_car(rides: DataFrame) -> DataFrame:
+        return rides.join(cars, "car_id", "left_semi").groupBy("car_id").agg(
+            F.count(F.lit(1)).alias("rides"),
+            F.sum("bill").alias("total"),
+            F.count("bill").alias("billed"),
+        )
+
+    run_until_caught_up(_start_counts(rides, ["id"], per_car, "car_id", BILLING_SCHEMA, root, keep_state))
     compact(spark, root, BILLING_SCHEMA, "car_id")
     return current_car_billing(spark, root)
 
@@ -344,14 +344,14 @@ def current_car_billing(spark: SparkSession, root: str) -> DataFrame:
 DETAIL_COLUMNS = ["ride_id", "address", "day_time", "bill", "full_name", "make", "model", "category_name"]
 
 
-def ride_details_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+def ride_details_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_state: bool = False,
                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Enrich each arriving ride with address, rider, car and category details and
     append it once to ``<run>/details``; rides with a missing parent go to
     ``<run>/quarantine``. Returns the details appended so far."""
     root = out_dir or new_run_dir(spark, "taxi_ride_details_stream")
     t = taxi_tables(spark, data_dir)
-    rides = drop_ride_copies(read_stream(spark, data_dir, COURSES, files_per_batch))
+    rides = read_stream(spark, data_dir, COURSES, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -369,13 +369,8 @@ def ride_details_stream(spark: SparkSession, data_dir: str, out_dir: str | None
         finally:
             batch.unpersist()
 
-    q = (
-        rides.writeStream.foreachBatch(write)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(q)
+    stored = {f"{root}/details": {"id": "ride_id"}, f"{root}/quarantine": {"id": "id"}}
+    run_until_caught_up(_start_once_each(rides, write, stored, root, keep_state))
     return batches(
         spark,
         f"{root}/details",
@@ -438,7 +433,8 @@ def integrity_counts(spark: SparkSession, data_dir: str, out_dir: str | None = N
         try:
             arrived = write_table(batch.groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("n")),
                                   f"{root}/arrived/batch={batch_id}")
-            before = batches(spark, f"{root}/arrived", ARRIVED_SCHEMA).where(F.col("batch") < batch_id)
+            before = batches(spark, f"{root}/arrived", ARRIVED_SCHEMA).where(
+                (F.col("batch") < batch_id) & _within_ids_of(batch, "id"))
             broken = [
                 violations(flag_rules(batch.where(F.col("table_name") == n).select(*spec.column_names), spec, parents,
                                       kinds=("not_null", "check", "length", "foreign_key")), spec)

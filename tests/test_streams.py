@@ -188,3 +188,21 @@ def test_running_summary_of_broken_rules_equals_an_audit_of_the_whole(spark, sf0
         broken = [violations(flag_rules(stored[n], spec, stored), spec) for n, spec in SOCIAL.items()]
         want = summarize_violations(spark, reduce(DataFrame.unionByName, broken), list(SOCIAL)).collect()
         assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_results_are_the_same_with_and_without_state(spark, sf0001, run_dir):
+    # made-up deliveries: copies within a batch, in a later one and after a restart, and rows without id
+    tables = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("likes", "comments", "courses")}
+    for name in ("photos", "accounts", "cars", "drivers", "cars_drivers", "riders", "taxi_addresses", "region"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{run_dir}/{name}.parquet")
+    streams = (jobs.land_rides, jobs.engagement_counts, jobs.car_billing_counts, jobs.ride_details_stream)
+    for condition in ("id % 2 = 0", "id % 2 = 1 OR id % 5 = 0", "id % 5 = 0"):
+        for name, rows in tables.items():
+            part = rows.where(condition)
+            nameless = part.limit(1).withColumn("id", F.lit(None).cast("bigint"))
+            part.union(nameless).coalesce(1).write.mode("append").parquet(f"{run_dir}/{name}.parquet")
+        for job in streams:
+            got, want = (job(spark, run_dir, f"{run_dir}/{job.__name__}_{kept}", keep_state=kept, files_per_batch=1)
+                         for kept in (False, True))
+            got, want = (rows.where(f"{rows.columns[0]} IS NOT NULL").collect() for rows in (got, want))
+            assert want and sorted(map(str, got)) == sorted(map(str, want)), job.__name__
