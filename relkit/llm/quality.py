@@ -98,11 +98,21 @@ def order_rules(
     sample = docs.select(F.col(text_col).alias("text")).sample(min(1.0, 2 * sample_rows / max(total, 1)), seed=1)
     sample = write_table(sample.limit(sample_rows), new_run_dir(spark, "quality_sample"))
     sample = sample.withColumn("words", spaced_word_array(F.col("text")))
+
+    def run(condition: Column) -> tuple[float, int]:
+        """Seconds of the faster of two runs, since the first one also compiles, and the texts that it holds for."""
+        timed = []
+        for _ in range(2):
+            began = time.perf_counter()
+            found = sample.agg(F.count_if(condition)).first()[0]
+            timed.append((time.perf_counter() - began, found))
+        return min(timed)
+
+    start_up, _ = run(F.size("words") < 0)  # what every run costs: starting it and splitting the words
     cost = {}
     for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule(F.col("text"), F.col("words")))).first()[0]
-        cost[name] = (time.perf_counter() - began) / (rejected + 0.5)
+        seconds, rejections = run(rule(F.col("text"), F.col("words")))
+        cost[name] = max(seconds - start_up, 0.001) / (rejections + 0.5)
     return sorted(rules, key=cost.get)
 
 
