@@ -1,65 +1,114 @@
 """For every item, the items whose member sets overlap most with its own, exactly.
 
-Counting shared members pair by pair costs the square of the items that one member
-belongs to, which a very active member makes far too many. Members are therefore
-handled in tiers by their number of items, the busiest first. A tier looks only at its
-own members and busier ones, where many items look the same: they form one group, and
-groups are compared instead of items. Among items that share equally many members with
-a given one, the smallest have the highest similarity, so a few of each group are enough.
-
-An item that shares a less busy member with the given one shares more than a tier can
-see; it is then found with its full count in a lower tier, and the highest count holds.
+Most pairs of items share a single member. Among those that share equally many members with a
+given item, the smallest have the highest similarity, so one member's few smallest items stand
+for all pairs that share only that member. Pairs that share more are found at their least busy
+common member: each item brings its busier members along, so the pair is counted on the spot and
+only pairs that can be among the best are passed on. Items that bring the same busier members
+look the same from there, and again the smallest few are enough.
+
+A pair also meets at its other common members, where less of its overlap is seen; the highest
+count holds. Items with very many members would bring too much along. They are compared by
+counting common members pair by pair, after leaving out items too small to be similar.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relkit.sources.store import write_table
 
-#: Members of at most this many items are compared item by item.
-FIRST_TIER = 256
-#: Each further tier reaches up to this many times as many items.
-TIER_FACTOR = 16
-
+#: Items of at most this many members bring their busier members along.
+FIRST_TIER = 512
+#: A larger item is first compared with large items of at least this fraction of its size (1 / factor).
+TIER_FACTOR = 256
 
-def _groups(links: DataFrame, folder: str) -> DataFrame:
-    """``item``, ``size`` and ``group``: the smallest item with the same members in ``links``.
 
-    Sets are told apart by two 64-bit hashes, combined so that a large set is never held in one place.
-    """
-    marks = [F.bit_xor(F.xxhash64("member")).alias("mark_1"), F.bit_xor(F.xxhash64(F.lit("second"), "member")).alias("mark_2")]
-    marked = write_table(links.groupBy("item", "size").agg(*marks, F.count(F.lit(1)).alias("held")), f"{folder}/marked")
-    same = ["mark_1", "mark_2", "held"]
-    return write_table(marked.join(marked.groupBy(*same).agg(F.min("item").alias("group")), same)
-                       .select("item", "size", "group"), f"{folder}/groups")
+def _similarity(shared: Column, size: str, other_size: str) -> Column:
+    return shared / (F.col(size) + F.col(other_size) - shared)
 
 
-def _shared_members(links: DataFrame, groups: DataFrame, busier: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """``a``, ``b`` and ``shared`` for groups that meet in ``links``, each pair once with ``a <= b``.
+def _item_sets(links: DataFrame, top: int, first_tier: int) -> DataFrame:
+    """Per item: ``size``, ``last`` and its ``members``, the least busy first (none for large items).
 
-    ``busier`` holds the groups and shared counts of the tiers above, the nearest first.
+    ``last`` is the size and id up to which items sharing one member can be among the best: some
+    member has ``top`` other items up to there. ``copy`` numbers large items with the same members.
     """
-    held = links.join(groups.where(F.col("item") == F.col("group")).select("item"), "item").select("member", F.col("item").alias("g"))
-    above = []
-    for i, (upper, _) in enumerate(busier):
-        held = held.join(upper.select(F.col("item").alias("g"), F.col("group").alias(f"up_{i}")), "g", "left")
-        above.append(f"up_{i}")
-    left = held.select("member", F.col("g").alias("a"), *[F.col(c).alias(f"a_{c}") for c in above])
-    right = held.select("member", F.col("g").alias("b"), *[F.col(c).alias(f"b_{c}") for c in above])
-    pairs = left.join(right, "member").where("a <= b")
-    pairs = pairs.groupBy(*[c for c in pairs.columns if c != "member"]).agg(F.count(F.lit(1)).alias("shared"))
-    more = []
-    for i, (_, counts) in enumerate(busier):
-        known = counts.select(F.col("a").alias(f"x_{i}"), F.col("b").alias(f"y_{i}"), F.col("shared").alias(f"more_{i}"))
-        low, high = F.least(f"a_up_{i}", f"b_up_{i}"), F.greatest(f"a_up_{i}", f"b_up_{i}")
-        both = F.col(f"a_up_{i}").isNotNull() & F.col(f"b_up_{i}").isNotNull()
-        pairs = pairs.join(known, both & (low == F.col(f"x_{i}")) & (high == F.col(f"y_{i}")), "left")
-        more.append(F.col(f"more_{i}"))
-    return pairs.select("a", "b", (F.col("shared") + F.coalesce(*more, F.lit(0))).alias("shared"))
+    by_size = Window.partitionBy("member").orderBy("size", "item").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # One more than asked for, since an item is among its own member's items.
+    links = links.select("*", *[F.nth_value(c, top + 1).over(by_size).alias(f"last_{c}") for c in ("size", "item")])
+    links = links.withColumn("last", F.when(F.col("last_size").isNotNull(), F.struct(F.col("last_size").alias("size"), F.col("last_item").alias("item"))))
+    member = F.when(F.col("size") <= first_tier, F.struct("items", "member"))
+    marks = [F.bit_xor(F.xxhash64("member")), F.bit_xor(F.xxhash64(F.lit("second"), "member"))]
+    sets = links.repartition("item").groupBy("item", "size").agg(
+        F.min("last").alias("last"), F.sort_array(F.collect_list(member)).alias("members"), F.struct(*marks).alias("marks"))
+    sets = sets.withColumn("members", F.col("members.member"))
+    large = F.col("size") > first_tier
+    copy = F.row_number().over(Window.partitionBy("size", "marks").orderBy("item"))
+    return sets.where(~large).drop("marks").withColumn("copy", F.lit(1)).unionByName(
+        sets.where(large).withColumn("copy", copy).drop("marks"))
+
+
+def _pairs_at_members(sets: DataFrame, top: int) -> DataFrame:
+    """``item``, ``other``, ``shared`` and ``either`` (members of at least one) for pairs without large items."""
+    met = sets.select("item", "size", "last", "members", F.posexplode("members").alias("at", "member"))
+    met = met.select("member", "item", "size", F.col("last.size").alias("last_size"), F.col("last.item").alias("last_item"),
+                     F.expr("slice(members, at + 2, size(members))").alias("busier")).repartition("member")
+    # Each busier member sets one of 64 bits; ``hidden`` counts those that found theirs set.
+    bits = F.expr("aggregate(busier, 0L, (bits, m) -> bits | shiftleft(1L, int(pmod(xxhash64(m), 64))))")
+    # The last columns decide nothing; with them both sides of the join read the same shuffled rows.
+    alike = F.row_number().over(Window.partitionBy("member", "busier").orderBy("size", "item", "last_size", "last_item"))
+    met_bits = met.withColumn("bits", bits).withColumn("hidden", F.size("busier") - F.bit_count("bits"))
+    others = met_bits.withColumn("n", alike).where(F.col("n") <= top + 1).select(
+        "member", *[F.col(c).alias(f"other_{c}") for c in ("item", "size", "busier", "bits", "hidden")])
+
+    common = F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))
+    at_most = 1 + common + F.least("hidden", "other_hidden")
+    least = 1 / (F.col("size") + F.col("last_size") - 1)
+    near = F.col("last_size").isNull() | (F.col("other_size") < F.col("last_size")) | (
+        (F.col("other_size") == F.col("last_size")) & (F.col("other_item") <= F.col("last_item")))
+    hopeful = near | ((common > 0) & (_similarity(at_most, "size", "other_size") >= least))
+    pairs = met_bits.join(others, "member").where(~F.col("item").eqNullSafe(F.col("other_item")) & hopeful).select(
+        "member", "item", F.col("other_item").alias("other"), (F.col("size") + F.col("other_size")).alias("sizes"), least.alias("least"),
+        F.when(common > 0, 1 + F.size(F.array_intersect("busier", "other_busier"))).otherwise(1).cast("bigint").alias("shared"))
+    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
+    best = F.row_number().over(Window.partitionBy("member", "item").orderBy(F.desc("similarity"), "other"))
+    return pairs.withColumn("similarity", similarity).withColumn("n", best).where(
+        (F.col("n") <= top) & (F.col("similarity") >= F.coalesce("least", F.lit(0.0)))
+    ).select("item", "other", "shared", (F.col("sizes") - F.col("shared")).alias("either"))
+
+
+def _pairs_with_large_items(links: DataFrame, sets: DataFrame, top: int, first_tier: int, tier_factor: int) -> DataFrame:
+    """The same columns for pairs with at least one item of more than ``first_tier`` members."""
+    sets = sets.withColumn("last_size", F.col("last.size"))
+    large = links.where(F.col("size") > first_tier).select("member", "item")
+    large = large.join(sets.where(F.col("size") > first_tier).select("item", "size", "last_size", "copy"), "item")
+    small = sets.where(F.col("size") <= first_tier).select(F.explode("members").alias("member"), "item", "size", "last_size")
+    least = F.coalesce(1 / (F.col("size") + F.col("last_size") - 1), F.lit(0.0))
+    other_least = F.coalesce(1 / (F.col("other_size") + F.col("other_last_size") - 1), F.lit(0.0))
+
+    def others(rows: DataFrame) -> DataFrame:
+        return rows.select("member", *[F.col(c).alias(f"other_{c}") for c in ("item", "size", "last_size")])
+
+    # A few copies of a large item stand for all of them.
+    fronts = others(large.where(F.col("copy") <= top + 1))
+    among = large.join(fronts, "member").where((F.col("item") != F.col("other_item")) & (F.col("other_size") * tier_factor >= F.col("size")))
+    among = among.groupBy("item", "other_item", "size", "other_size").agg(F.count(F.lit(1)).alias("shared"))
+    among = among.withColumn("reached", _similarity(F.col("shared"), "size", "other_size"))
+    best = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("reached")))
+    reached = among.withColumn("n", best).where(F.col("n") == top).select("item", "reached")
+    large = large.join(reached, "item", "left").withColumn("least", F.greatest(least, "reached"))
+
+    # The smaller item's share of the larger one is the most that their similarity can be.
+    most = F.least("size", "other_size") / F.greatest("size", "other_size")
+    pairs = large.join(fronts.unionByName(others(small)), "member").where(
+        (F.col("item") != F.col("other_item")) & (most >= F.least("least", other_least)))
+    pairs = pairs.groupBy("item", "other_item", "size", "other_size", "least", "other_last_size").agg(F.count(F.lit(1)).alias("shared"))
+    ways = F.array(F.struct("item", F.col("other_item").alias("other"), "least"),
+                   F.struct(F.col("other_item").alias("item"), F.col("item").alias("other"), other_least.alias("least")))
+    pairs = pairs.select("shared", (F.col("size") + F.col("other_size") - F.col("shared")).alias("either"), F.inline(ways))
+    return pairs.where(F.col("shared") / F.col("either") >= F.col("least")).select("item", "other", "shared", "either")
 
 
 def most_overlapping(links: DataFrame, top: int, folder: str, first_tier: int = FIRST_TIER,
@@ -72,40 +121,15 @@ def most_overlapping(links: DataFrame, top: int, folder: str, first_tier: int =
     have no row. Intermediate tables are written under ``folder``; the tier settings change
     the cost, never the result.
     """
-    links = write_table(links.select("item", "member").dropna().distinct(), f"{folder}/distinct")
-    links = write_table(
-        links.join(links.groupBy("member").agg(F.count(F.lit(1)).alias("items")), "member")
-        .join(links.groupBy("item").agg(F.count(F.lit(1)).alias("size")), "item"),
-        f"{folder}/links",
-    )
-    busiest = links.agg(F.max("items")).first()[0] or 0
-    floors = [0]
-    while (floors[-1] * tier_factor or first_tier) < busiest:
-        floors.append(floors[-1] * tier_factor or first_tier)
-
-    busier, found, ceiling = [], [], busiest
-    for floor in reversed(floors):
-        tier = f"{folder}/over_{floor}"
-        seen = links.where(F.col("items") > floor)
-        groups = _groups(seen, tier)
-        shared = write_table(_shared_members(seen.where(F.col("items") <= ceiling), groups, busier), f"{tier}/shared")
-        busier.insert(0, (groups, shared))
-        ceiling = floor
-
-        # One more than asked for, since an item is in its own group.
-        smallest = F.row_number().over(Window.partitionBy("group").orderBy("size", "item"))
-        front = groups.withColumn("n", smallest).where(F.col("n") <= top + 1).select(
-            F.col("group").alias("b"), F.col("item").alias("other"), F.col("size").alias("other_size"))
-        mirrored = shared.where("a < b").select(F.col("b").alias("a"), F.col("a").alias("b"), "shared")
-        nearest = F.row_number().over(Window.partitionBy("a", "shared").orderBy("other_size", "other"))
-        near = shared.unionByName(mirrored).join(front, "b").withColumn("n", nearest).where(F.col("n") <= top + 1)
-        found.append(groups.join(near, F.col("group") == F.col("a")).where("item <> other")
-                     .select("item", "size", "other", "other_size", "shared"))
-
-    pairs = reduce(DataFrame.unionByName, found).groupBy("item", "size", "other", "other_size").agg(F.max("shared").alias("shared"))
-    similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+    links = links.select("item", "member").dropna().distinct()
+    links = links.withColumn("items", F.count(F.lit(1)).over(Window.partitionBy("member"))).repartition("item")
+    links = write_table(links.join(links.groupBy("item").agg(F.count(F.lit(1)).alias("size")), "item"), f"{folder}/links")
+    sets = write_table(_item_sets(links, top, first_tier), f"{folder}/sets")
+
+    pairs = _pairs_at_members(sets, top).unionByName(_pairs_with_large_items(links, sets, top, first_tier, tier_factor))
+    pairs = pairs.repartition("item").groupBy("item", "other").agg(F.max("shared").alias("shared"), F.min("either").alias("either"))
     best = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("similarity"), "other"))
     return (
-        pairs.withColumn("similarity", similarity).withColumn("rank", best).where(F.col("rank") <= top)
+        pairs.withColumn("similarity", F.col("shared") / F.col("either")).withColumn("rank", best).where(F.col("rank") <= top)
         .select("item", "other", "rank", "shared", "similarity")
     )

@@ -38,6 +38,16 @@ def test_no_links(spark, run_dir):
     assert found(spark, [], 3, run_dir) == []
 
 
+def test_pairs_that_share_one_member_are_not_listed(spark, run_dir):
+    # Items lie on a grid: each has the member of its row and of its column, and two of them share at most one.
+    links = [(100 * r + c, m) for r in range(100) for c in range(100) for m in (r, 1000 + c)]
+    table = spark.createDataFrame(links, "item bigint, member bigint")
+    rows = most_overlapping(table, 3, run_dir).where("item = 4205").collect()
+    assert sorted(map(tuple, rows)) == [(4205, 5, 1, 1, 1 / 3), (4205, 105, 2, 1, 1 / 3), (4205, 205, 3, 1, 1 / 3)]
+    stored = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(run_dir).count()
+    assert stored <= 3 * len(links)  # there are about a million pairs
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 14), st.integers(0, 12).map(lambda m: m * m // 12)), max_size=70))
 def test_any_links(spark, tmp_path_factory, links):
